@@ -8,3 +8,22 @@ and on a cluster.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions to Python workers by value.
+
+    Pandas UDFs defined here then run on executors where the package is not
+    installed; on a cluster with the package installed this changes nothing.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_pickle_by_value()
