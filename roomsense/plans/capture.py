@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.time import local_date
+from roomsense.functions.time import format_local_iso_millis, local_date, local_month
+from roomsense.operators import cleaning
+from roomsense.operators.asof import asof_join
 from roomsense.operators.hourly import hourly_climate_mean as climate_hours
 from roomsense.operators.hourly import hourly_device_mean, hourly_with_climate
-from roomsense.sources.messages import quarantine, valid_readings
+from roomsense.operators.merge import merge_modes, upsert_rows
+from roomsense.sources.history import MEASURES, parse_history
+from roomsense.sources.messages import distinct_valid_readings, quarantine, valid_readings
+from roomsense.sources.registry import csv_file_name, sync_registry, write_registry
+from roomsense.sources.sinks import single_writer, stage, table_exists, write_partitioned, write_table
 from roomsense.sources.sites import with_site_offset
 from roomsense.sources.tables import read_table
 from roomsense.sources.weather_api import climate_samples, parse_weather_responses
@@ -47,3 +53,124 @@ def hourly_climate_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outdoor climate means per site and local hour."""
     samples = climate_samples(read_table(spark, base_dir, "weather_responses"))
     return climate_hours(samples, read_table(spark, base_dir, "sites"))
+
+
+def asof_climate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct valid reading with its site's latest climate sample at or before it."""
+    readings = distinct_valid_readings(read_table(spark, base_dir, "sensor_messages"))
+    samples = climate_samples(read_table(spark, base_dir, "weather_responses"))
+    joined = asof_join(readings, samples)
+    return joined.select("seq", "site", "device", "received_at", "temperature", "humidity",
+                         "climate_temperature", "climate_humidity",
+                         F.col("polled_at").alias("climate_polled_at"))
+
+
+def hourly_with_gaps(readings: DataFrame, registry: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hourly means for every known device and every hour of its site's capture span.
+
+    Known devices are the registered ones plus every device with a valid reading;
+    hours without readings give all-null means and ``n_readings`` 0.
+    """
+    means = hourly_device_mean(readings, sites)
+    span = means.groupBy("site").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
+    known = (registry.select("device", "site")
+             .unionByName(readings.select("device", "site"))
+             .distinct())
+    grid = cleaning.hourly_grid(known.join(span, "site"), ["site", "device"], "_lo", "_hi")
+    return (grid.join(means.withColumnRenamed("n_readings", "_n"),
+                      ["site", "device", "hour_start"], "left")
+            .select("site", "device", "hour_start", "device_temperature", "device_humidity",
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_readings")))
+
+
+def hourly_capture_with_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    readings = valid_readings(read_table(spark, base_dir, "sensor_messages"))
+    return hourly_with_gaps(readings, read_table(spark, base_dir, "device_registry"),
+                            read_table(spark, base_dir, "sites"))
+
+
+def registry_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored registry with unseen devices registered after each site's highest number."""
+    readings = distinct_valid_readings(read_table(spark, base_dir, "sensor_messages"))
+    return sync_registry(read_table(spark, base_dir, "device_registry"), readings,
+                         read_table(spark, base_dir, "sites"))
+
+
+def with_device_numbers(hourly: DataFrame, registry: DataFrame) -> DataFrame:
+    return hourly.join(registry.select("device", "device_number"), "device", "left")
+
+
+def export_rows(hourly: DataFrame, registry: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hourly rows in the stored file layout: file per device and local month, local ISO time."""
+    rows = with_site_offset(with_device_numbers(hourly, registry), sites, "_off")
+    return rows.select(
+        "site",
+        csv_file_name("device_number", local_month("hour_start", "_off")).alias("file_name"),
+        format_local_iso_millis("hour_start", "_off").alias("time"),
+        "device_temperature", "device_humidity", "climate_temperature", "climate_humidity")
+
+
+def hourly_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    hourly = hourly_capture(spark, base_dir)
+    return export_rows(hourly, registry_sync(spark, base_dir), read_table(spark, base_dir, "sites"))
+
+
+def write_hourly_csv(rows: DataFrame, out_dir: str) -> None:
+    """One CSV with header per site and file name; only touched files are rewritten."""
+    write_partitioned(rows.orderBy("site", "file_name", "time"), out_dir, ["site", "file_name"], fmt="csv",
+                      one_file_per_partition=True)
+
+
+def stored_hourly(history: DataFrame) -> DataFrame:
+    """Stored history as (site, device_number, hour_start) rows, first row per key in file order."""
+    parsed = parse_history(history).where(F.col("hour_start").isNotNull() & F.col("device_number").isNotNull())
+    return cleaning.keep_first(parsed, ["site", "device_number", "hour_start"], "row_id", list(MEASURES)) \
+        .drop("row_id")
+
+
+def incoming_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_device_numbers(hourly_capture(spark, base_dir), registry_sync(spark, base_dir))
+
+
+def hourly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored history merged with newly captured hours, one row per device number and hour."""
+    stored = stored_hourly(read_table(spark, base_dir, "hourly_history"))
+    return upsert_rows(stored, incoming_hourly(spark, base_dir))
+
+
+def hourly_merge_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours on both sides merged under each rule: weighted, blend and replace."""
+    stored = stored_hourly(read_table(spark, base_dir, "hourly_history"))
+    return merge_modes(stored, incoming_hourly(spark, base_dir))
+
+
+def upsert_into_table(spark: SparkSession, table_path: str, incoming: DataFrame, sites: DataFrame) -> None:
+    """Merge incoming hourly rows into a month-partitioned Parquet table.
+
+    Only months present in ``incoming`` are read, merged, staged and replaced.
+    Running it twice with the same rows leaves the table unchanged.
+    """
+    inc = with_site_offset(incoming, sites, "_off").withColumn("month", local_month("hour_start", "_off")).drop("_off")
+    with single_writer(spark, table_path):
+        if table_exists(spark, table_path + "/_SUCCESS"):
+            months = [r["month"] for r in inc.select("month").distinct().collect()]
+            stored = spark.read.parquet(table_path).where(F.col("month").isin(months))
+        else:
+            stored = inc.limit(0)
+        merged = upsert_rows(stored.drop("month", "source"), inc.drop("month"))
+        merged = with_site_offset(merged, sites, "_off").withColumn("month", local_month("hour_start", "_off")) \
+            .drop("_off")
+        staged = stage(merged, "hourly-upsert-stage")
+        write_partitioned(staged, table_path, ["month"])
+
+
+def write_capture_outputs(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The whole batch capture job: quarantine, registry, hourly table by month and CSV exports."""
+    sites = read_table(spark, base_dir, "sites")
+    write_table(message_quarantine(spark, base_dir), f"{out_dir}/quarantine")
+    registry = stage(registry_sync(spark, base_dir), "registry")
+    write_registry(registry.drop("is_new"), f"{out_dir}/devices.json")
+    hourly = stage(hourly_capture(spark, base_dir), "hourly")
+    monthly = with_site_offset(hourly, sites, "_off").withColumn("month", local_month("hour_start", "_off"))
+    write_partitioned(monthly.drop("_off"), f"{out_dir}/hourly", ["month"])
+    write_hourly_csv(export_rows(hourly, registry, sites), f"{out_dir}/csv")
