@@ -56,11 +56,12 @@ class TrainedNetwork:
 def fit_network(spark: SparkSession, df: DataFrame, x_col: str, y_col: str | None, spec: Sequence[tuple],
                 loss: str = "mse", epochs: int = 20, lr: float = 0.001, batch: int = 64, seed: int = 42,
                 shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None,
-                l2: float = 0.0, key_cols: Sequence[str] = ()) -> TrainedNetwork:
+                l2: float = 0.0, key_cols: Sequence[str] = (), local_epochs: int = 1) -> TrainedNetwork:
     """Fit a network on ``x_col`` (array of doubles) to ``y_col`` (or to ``x_col`` itself for an autoencoder).
 
     With ``validation`` and ``patience`` the best weights by validation loss are kept
-    (early stopping).  ``history`` holds (epoch, loss, val_loss).
+    (early stopping).  ``history`` holds (round, loss, val_loss).  Each round runs
+    ``local_epochs`` passes over every shard before the weights are averaged.
     """
     y_col = y_col or x_col
     shards = shards or max(1, spark.sparkContext.defaultParallelism)
@@ -91,7 +92,7 @@ def fit_network(spark: SparkSession, df: DataFrame, x_col: str, y_col: str | Non
             x, y = np.vstack(xs), np.vstack(ys)
             start = _unpack(bc.value)
             shard_seed = int(abs(hash((seed, epoch, len(x)))) % (2 ** 31))
-            new, last = nn.local_epochs(spec_list, start, x, y, loss, lr, batch, 1, shard_seed, l2)
+            new, last = nn.local_epochs(spec_list, start, x, y, loss, lr, batch, local_epochs, shard_seed, l2)
             yield pd.DataFrame({"blob": [_pack(new)], "n": [len(x)], "loss": [last]})
 
         parts = data.mapInPandas(run, out_schema).collect()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.time import format_local_iso_millis, local_date, local_month
+from roomsense.functions.numeric import rounded_mean_from_units, to_units
+from roomsense.functions.time import format_local_iso_millis, local_date, local_hour_start, local_month
 from roomsense.operators import cleaning
 from roomsense.operators.asof import asof_join
 from roomsense.operators.hourly import hourly_climate_mean as climate_hours
@@ -174,3 +175,42 @@ def write_capture_outputs(spark: SparkSession, base_dir: str, out_dir: str) -> N
     monthly = with_site_offset(hourly, sites, "_off").withColumn("month", local_month("hour_start", "_off"))
     write_partitioned(monthly.drop("_off"), f"{out_dir}/hourly", ["month"])
     write_hourly_csv(export_rows(hourly, registry, sites), f"{out_dir}/csv")
+
+
+def resume_buffered_hours(registry: DataFrame, readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Fold each device's saved unfinished-hour buffer into the hour capture resumes in.
+
+    The buffer holds readings of the hour that was open at shutdown, which is the
+    hour the restarted capture continues: the local hour of the device's first
+    valid reading after the restart.  That hour's mean is recomputed over the
+    buffered readings (rounded like live ones) and the new readings together.
+    Devices whose buffer is empty or null keep their hour unchanged.
+    """
+    firsts = with_site_offset(readings.groupBy("device").agg(
+        F.min_by(F.struct("site", "received_at"), F.struct("received_at", "seq")).alias("_f"))
+        .select("device", "_f.site", "_f.received_at"), sites)
+    firsts = firsts.withColumn("hour_start", local_hour_start("received_at", "tz_offset"))
+    buffered = (registry.where(F.size("hourly") > 0)
+                .select("device", F.explode("hourly").alias("r"))
+                .select("device", F.round("r.temperature", 2).alias("temperature"),
+                        F.round("r.humidity", 2).alias("humidity"))
+                .join(firsts.select("device", "site", "hour_start"), "device"))
+    live = with_site_offset(readings, sites).withColumn("hour_start", local_hour_start("received_at", "tz_offset")) \
+        .join(firsts.select("device", "hour_start"), ["device", "hour_start"], "left_semi") \
+        .select("device", "site", "hour_start", "temperature", "humidity", F.lit(0).alias("_b"))
+    both = live.unionByName(buffered.withColumn("_b", F.lit(1)))
+    agg = both.groupBy("site", "device", "hour_start").agg(
+        F.sum(to_units("temperature", 2)).alias("_st"), F.count("temperature").alias("_nt"),
+        F.sum(to_units("humidity", 2)).alias("_sh"), F.count("humidity").alias("_nh"),
+        F.count(F.lit(1)).alias("n_readings"), F.sum("_b").alias("n_buffered"))
+    return agg.where(F.col("n_buffered") > 0).select(
+        "site", "device", "hour_start",
+        rounded_mean_from_units(F.col("_st"), F.col("_nt"), 2).alias("device_temperature"),
+        rounded_mean_from_units(F.col("_sh"), F.col("_nh"), 2).alias("device_humidity"),
+        "n_readings", F.col("n_buffered").cast("bigint"))
+
+
+def buffered_hour_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    readings = distinct_valid_readings(read_table(spark, base_dir, "sensor_messages"))
+    return resume_buffered_hours(read_table(spark, base_dir, "device_registry"), readings,
+                                 read_table(spark, base_dir, "sites"))

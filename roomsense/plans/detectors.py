@@ -390,3 +390,107 @@ def threshold_calibration(spark: SparkSession, base_dir: str, tolerance: float =
     out = rec.select("base_id", F.col("offset").cast("int"), "device_temperature", loss.alias("loss"))
     tol = (out.where(F.abs("offset") <= tolerance).groupBy("base_id").agg(F.max("loss").alias("tolerance_threshold")))
     return out.join(tol, "base_id")
+
+
+# ---------------------------------------------------------------- regressor, ensemble, scoring, ranking
+
+# One-step recurrent regressor: 64 then 32 relu units and a linear output.
+REGRESSOR = [("lstm", 64, "relu"), ("lstm", 32, "relu"), ("dense", 1, "linear")]
+# One-step recurrent classifier: 64 relu units and a sigmoid output.
+CLASSIFIER = [("lstm", 64, "relu"), ("dense", 1, "sigmoid")]
+
+
+def regressor_anomaly_scores(spark: SparkSession, base_dir: str, p: float = 0.95) -> DataFrame:
+    """Predict scaled device temperature from the other four features; the absolute error is the score."""
+    table = training_table_build(spark, base_dir).withColumn("x", F.slice("features", 2, 4)) \
+        .withColumn("y", F.col("features")[0]).persist()
+    net = fit_network(spark, table.where(F.col("split") == "train"), "x", "y", REGRESSOR, "mse", epochs=20,
+                      lr=0.001, batch=64, seed=SEED, validation=table.where(F.col("split") == "validation"),
+                      patience=3, key_cols=KEY)
+    test = predict(spark, table.where(F.col("split") == "test"), "x", net.spec, net.params, "p")
+    scored = test.select(*KEY, "is_anomaly", F.col("p")[0].alias("prediction"),
+                         F.abs(F.col("p")[0] - F.col("y")).alias("score"))
+    cut = ev.exact_percentile(scored.withColumn("g", F.lit(1)), ["g"], p).first()["threshold"]
+    return scored.select(*KEY, "prediction", "score", (F.col("score") >= F.lit(cut)).alias("is_flagged"))
+
+
+def sigma_ensemble_detector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-sigma labels on the prepared table; a recurrent classifier's probability stacked into
+    a random forest and gradient-boosted trees, whose probabilities are averaged (soft vote)."""
+    table = training_table_build(spark, base_dir).withColumn("t0", F.col("features")[0])
+    labelled = labels.sigma_labels(table, "t0", name="sigma_label").persist()
+    train = labelled.where(F.col("split") != "test")
+    test = labelled.where(F.col("split") == "test")
+    lab = F.col("sigma_label").cast("double")
+    net = fit_network(spark, train.withColumn("y", lab), "features", "y", CLASSIFIER, "bce", epochs=20,
+                      lr=0.001, batch=64, seed=SEED, key_cols=KEY)
+
+    def stacked(df):
+        p = predict(spark, df, "features", net.spec, net.params, "_p")
+        return p.withColumn("lstm_probability", F.col("_p")[0]).withColumn(
+            "features", F.concat("features", F.array("lstm_probability"))).drop("_p") \
+            .withColumn("is_anomaly", F.col("sigma_label"))
+
+    tr, te = stacked(train), stacked(test)
+    if tr.where("sigma_label").limit(1).count() == 0:
+        return te.select(*KEY, "sigma_label", "lstm_probability", F.lit(0.0).alias("forest_probability"),
+                         F.lit(0.0).alias("boosted_probability"), F.lit(0.0).alias("probability"),
+                         F.lit(False).alias("is_anomaly_predicted"))
+    rf = _probabilities(fit_random_forest(tr), te).withColumnRenamed("probability", "forest_probability")
+    gb = _probabilities(fit_boosted_trees(tr), te).withColumnRenamed("probability", "boosted_probability")
+    out = te.select(*KEY, "sigma_label", "lstm_probability").join(rf.drop("is_anomaly"), KEY).join(
+        gb.drop("is_anomaly"), KEY)
+    prob = (F.col("forest_probability") + F.col("boosted_probability")) / 2
+    return out.select(*KEY, "sigma_label", "lstm_probability", "forest_probability", "boosted_probability",
+                      prob.alias("probability"), (prob >= 0.5).alias("is_anomaly_predicted"))
+
+
+def score_with(model, df: DataFrame) -> DataFrame:
+    """Apply any fitted MLlib model: its anomaly probability, else its margin, else its label."""
+    out = model.transform(df)
+    if "probability" in out.columns:
+        return out.withColumn("score", _prob1()).withColumn("score_kind", F.lit("probability"))
+    if "rawPrediction" in out.columns:
+        return out.withColumn("score", vector_to_array(F.col("rawPrediction"))[1]).withColumn(
+            "score_kind", F.lit("margin"))
+    return out.withColumn("score", F.col("prediction").cast("double")).withColumn("score_kind", F.lit("label"))
+
+
+def score_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the comparison's random forest, load it back, and score every row of the prepared table."""
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from roomsense.session import scratch_path
+
+    d = _prepared(spark, base_dir)
+    path = scratch_path(spark, "random-forest-model")
+    fit_random_forest(d.where(F.col("part") == "train")).save(path)
+    model = RandomForestClassificationModel.load(path)
+    scored = score_with(model, _vec(d))
+    return scored.select(*KEY, "part", "is_anomaly", "score", "score_kind")
+
+
+def mutual_information_ranking(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """Binned mutual information (nats) of each prepared feature with the anomaly label, ranked.
+
+    Each feature is cut into ``bins`` equal-width bins over its range; the
+    joint counts come from one aggregate over all features at once.
+    """
+    table = training_table_build(spark, base_dir)
+    long = table.select("is_anomaly", F.posexplode("features").alias("pos", "value"))
+    rng = long.groupBy("pos").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    width = F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / bins).otherwise(F.lit(1.0))
+    binned = long.join(F.broadcast(rng), "pos").withColumn(
+        "bin", F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(bins - 1)))
+    joint = binned.groupBy("pos", "bin", "is_anomaly").agg(F.count(F.lit(1)).alias("n_bl"))
+    n = joint.groupBy("pos").agg(F.sum("n_bl").alias("n"))
+    nb = joint.groupBy("pos", "bin").agg(F.sum("n_bl").alias("n_b"))
+    nl = joint.groupBy("pos", "is_anomaly").agg(F.sum("n_bl").alias("n_l"))
+    j = joint.join(n, "pos").join(nb, ["pos", "bin"]).join(nl, ["pos", "is_anomaly"])
+    term = F.col("n_bl") / F.col("n") * F.log(F.col("n_bl") * F.col("n") / (F.col("n_b") * F.col("n_l")))
+    mi = j.groupBy("pos").agg(F.sum(term).alias("mutual_information"))
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    from pyspark.sql import Window
+    w = Window.orderBy(F.col("mutual_information").desc(), F.col("pos"))
+    return mi.select(F.get(names, F.col("pos")).alias("feature"), "mutual_information",
+                     F.row_number().over(w).alias("rank"))
