@@ -131,7 +131,7 @@ def threshold_sweep(df: DataFrame, keys: Sequence[str], steps: int = 100) -> Dat
     guess = F.least(F.greatest(guess, F.lit(-1)), F.lit(k)).cast("int")
 
     def t_at(i):
-        return m * i / k
+        return F.when(i == k, m).otherwise(m * i / k)
 
     fixed = (F.when((guess >= 0) & (t_at(guess) > F.col("score")), guess - 1)
              .when((guess < k) & (t_at(guess + 1) <= F.col("score")), guess + 1)
