@@ -48,12 +48,24 @@ def json_number_field(text: Column, num: Column) -> tuple[Column, Column, Column
     return present, is_number, num.isNotNull() & _finite(num)
 
 
+def parse_payload(messages: DataFrame) -> DataFrame:
+    """Add ``_jt`` (text fields) and ``_jn`` (double fields), each payload parsed exactly once.
+
+    The parses are produced by a one-row ``inline`` generator: later filters on
+    derived columns cannot be pushed beneath it, so Catalyst never re-inlines
+    ``from_json`` into every predicate that uses its fields.
+    """
+    payload = F.col("payload")
+    both = F.array(F.struct(F.from_json(payload, _TEXT_SCHEMA, _JSON_OPTS).alias("_jt"),
+                            F.from_json(payload, _NUM_SCHEMA).alias("_jn")))
+    return messages.select("*", F.inline(both))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``device``, ``temperature``, ``humidity`` (rounded) and ``reason`` (null when valid)."""
-    payload = F.col("payload")
-    as_text = F.from_json(payload, _TEXT_SCHEMA, _JSON_OPTS)
-    as_num = F.from_json(payload, _NUM_SCHEMA)
-    is_object = (F.ltrim(payload).startswith("{") & as_text.isNotNull()
+    parsed = parse_payload(messages)
+    as_text, as_num = F.col("_jt"), F.col("_jn")
+    is_object = (F.ltrim(F.col("payload")).startswith("{") & as_text.isNotNull()
                  & as_text["_corrupt_record"].isNull())
     t_present, t_number, t_finite = json_number_field(as_text["temperature"], as_num["temperature"])
     h_present, h_number, h_finite = json_number_field(as_text["humidity"], as_num["humidity"])
@@ -64,13 +76,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
               .when(~(t_present & h_present), "missing_value")
               .when(~(t_number & h_number), "not_number")
               .when(~(t_finite & h_finite), "not_finite"))
-    return (messages
+    return (parsed
             .withColumn("device", device)
-            .withColumn("_num", as_num)
             .withColumn("reason", reason)
-            .withColumn("temperature", F.when(F.col("reason").isNull(), round2(F.col("_num.temperature"))))
-            .withColumn("humidity", F.when(F.col("reason").isNull(), round2(F.col("_num.humidity"))))
-            .drop("_num"))
+            .withColumn("temperature", F.when(F.col("reason").isNull(), round2(as_num["temperature"])))
+            .withColumn("humidity", F.when(F.col("reason").isNull(), round2(as_num["humidity"])))
+            .drop("_jt", "_jn"))
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:

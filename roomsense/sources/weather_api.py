@@ -20,19 +20,21 @@ _OPTS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 def parse_weather_responses(responses: DataFrame) -> DataFrame:
     """response_id, site, polled_at, climate_temperature, climate_humidity, error_message, is_sample."""
     body = F.col("body")
-    as_text = F.from_json(body, _TEXT, _OPTS)
-    as_num = F.from_json(body, _NUM)
+    parsed = responses.select("*", F.inline(F.array(F.struct(
+        F.from_json(body, _TEXT, _OPTS).alias("_jt"), F.from_json(body, _NUM).alias("_jn"),
+        F.expr("try_parse_json(body)").alias("_jv")))))
+    as_text, as_num = F.col("_jt"), F.col("_jn")
     is_object = (body.isNotNull() & F.ltrim(body).startswith("{") & as_text.isNotNull()
                  & as_text["_corrupt_record"].isNull())
     ok = (F.col("status") == 200) & is_object
     _, t_num, _ = json_number_field(as_text["main"]["temp"], as_num["main"]["temp"])
     _, h_num, _ = json_number_field(as_text["main"]["humidity"], as_num["main"]["humidity"])
-    msg_is_string = F.expr("schema_of_variant(variant_get(try_parse_json(body), '$.message')) = 'STRING'")
+    msg_is_string = F.expr("schema_of_variant(variant_get(_jv, '$.message')) = 'STRING'")
     message = F.when(is_object & F.coalesce(msg_is_string, F.lit(False)),
-                     F.expr("variant_get(try_parse_json(body), '$.message', 'string')"))
+                     F.expr("variant_get(_jv, '$.message', 'string')"))
     temp = F.when(ok & t_num, as_num["main"]["temp"])
     hum = F.when(ok & h_num, as_num["main"]["humidity"])
-    return (responses.select(
+    return (parsed.select(
         "response_id", "site", "polled_at",
         temp.alias("climate_temperature"),
         hum.alias("climate_humidity"),
