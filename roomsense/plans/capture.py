@@ -21,6 +21,27 @@ from roomsense.sources.tables import read_table
 from roomsense.sources.weather_api import climate_samples, parse_weather_responses
 
 
+def staged_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid readings (seq may repeat) validated once and written to the shared checkpoint folder.
+
+    Jobs that need the readings for several results read this table instead of
+    parsing every payload again; the write also cuts the lineage.
+    """
+    return stage(valid_readings(read_table(spark, base_dir, "sensor_messages")), "valid-readings")
+
+
+def capture_from_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
+    sites = read_table(spark, base_dir, "sites")
+    devices = hourly_device_mean(readings, sites)
+    climate = climate_hours(climate_samples(read_table(spark, base_dir, "weather_responses")), sites)
+    return hourly_with_climate(devices, climate)
+
+
+def registry_from_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
+    return sync_registry(read_table(spark, base_dir, "device_registry"), readings.dropDuplicates(["seq"]),
+                         read_table(spark, base_dir, "sites"))
+
+
 def hourly_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indoor means per device and local hour next to the site's outdoor means for that hour."""
     messages = read_table(spark, base_dir, "sensor_messages")
@@ -85,7 +106,7 @@ def hourly_with_gaps(readings: DataFrame, registry: DataFrame, sites: DataFrame)
 
 
 def hourly_capture_with_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    readings = valid_readings(read_table(spark, base_dir, "sensor_messages"))
+    readings = staged_readings(spark, base_dir)
     return hourly_with_gaps(readings, read_table(spark, base_dir, "device_registry"),
                             read_table(spark, base_dir, "sites"))
 
@@ -112,8 +133,9 @@ def export_rows(hourly: DataFrame, registry: DataFrame, sites: DataFrame) -> Dat
 
 
 def hourly_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    hourly = hourly_capture(spark, base_dir)
-    return export_rows(hourly, registry_sync(spark, base_dir), read_table(spark, base_dir, "sites"))
+    readings = staged_readings(spark, base_dir)
+    hourly = capture_from_readings(spark, base_dir, readings)
+    return export_rows(hourly, registry_from_readings(spark, base_dir, readings), read_table(spark, base_dir, "sites"))
 
 
 def write_hourly_csv(rows: DataFrame, out_dir: str) -> None:
@@ -130,7 +152,9 @@ def stored_hourly(history: DataFrame) -> DataFrame:
 
 
 def incoming_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_device_numbers(hourly_capture(spark, base_dir), registry_sync(spark, base_dir))
+    readings = staged_readings(spark, base_dir)
+    return with_device_numbers(capture_from_readings(spark, base_dir, readings),
+                               registry_from_readings(spark, base_dir, readings))
 
 
 def hourly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,9 +193,10 @@ def write_capture_outputs(spark: SparkSession, base_dir: str, out_dir: str) -> N
     """The whole batch capture job: quarantine, registry, hourly table by month and CSV exports."""
     sites = read_table(spark, base_dir, "sites")
     write_table(message_quarantine(spark, base_dir), f"{out_dir}/quarantine")
-    registry = stage(registry_sync(spark, base_dir), "registry")
+    readings = staged_readings(spark, base_dir)
+    registry = stage(registry_from_readings(spark, base_dir, readings), "registry")
     write_registry(registry.drop("is_new"), f"{out_dir}/devices.json")
-    hourly = stage(hourly_capture(spark, base_dir), "hourly")
+    hourly = stage(capture_from_readings(spark, base_dir, readings), "hourly")
     monthly = with_site_offset(hourly, sites, "_off").withColumn("month", local_month("hour_start", "_off"))
     write_partitioned(monthly.drop("_off"), f"{out_dir}/hourly", ["month"])
     write_hourly_csv(export_rows(hourly, registry, sites), f"{out_dir}/csv")

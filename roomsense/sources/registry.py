@@ -61,11 +61,12 @@ def sync_registry(registry: DataFrame, readings: DataFrame, sites: DataFrame) ->
     """
     firsts = with_site_offset(first_valid_readings(readings), sites, "_off") \
         .withColumn("_month", local_month("received_at", "_off"))
-    fallback = firsts.agg(F.min("_month")).first()[0] or "1970-01"
+    # month for a registered device without readings: the earliest month seen (a scalar subquery)
+    fallback = F.coalesce(firsts.agg(F.min("_month")).scalar(), F.lit("1970-01"))
     reg = registry.join(firsts.select("device", "_month"), "device", "left")
     old = reg.select(
         "device", "site", "device_number",
-        F.coalesce(F.col("csv_file"), csv_file_name("device_number", F.coalesce(F.col("_month"), F.lit(fallback))))
+        F.coalesce(F.col("csv_file"), csv_file_name("device_number", F.coalesce(F.col("_month"), fallback)))
         .alias("csv_file"),
         F.coalesce(F.col("hourly"), F.array().cast(HOURLY)).alias("hourly"),
         F.lit(False).alias("is_new"))
