@@ -13,7 +13,7 @@ from roomsense.operators.hourly import hourly_climate_mean as climate_hours
 from roomsense.operators.hourly import hourly_device_mean, hourly_with_climate
 from roomsense.operators.merge import merge_modes, upsert_rows
 from roomsense.sources.history import MEASURES, parse_history
-from roomsense.sources.messages import distinct_valid_readings, quarantine, valid_readings
+from roomsense.sources.messages import distinct_valid_readings, one_per_seq, quarantine, valid_readings
 from roomsense.sources.registry import csv_file_name, sync_registry, write_registry
 from roomsense.sources.sinks import single_writer, stage, table_exists, write_partitioned, write_table
 from roomsense.sources.sites import with_site_offset
@@ -38,7 +38,7 @@ def capture_from_readings(spark: SparkSession, base_dir: str, readings: DataFram
 
 
 def registry_from_readings(spark: SparkSession, base_dir: str, readings: DataFrame) -> DataFrame:
-    return sync_registry(read_table(spark, base_dir, "device_registry"), readings.dropDuplicates(["seq"]),
+    return sync_registry(read_table(spark, base_dir, "device_registry"), one_per_seq(readings),
                          read_table(spark, base_dir, "sites"))
 
 

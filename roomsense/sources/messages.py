@@ -84,6 +84,13 @@ def classify_messages(messages: DataFrame) -> DataFrame:
             .drop("_jt", "_jn"))
 
 
+def one_per_seq(df: DataFrame) -> DataFrame:
+    """One row per ``seq``.  Replayed copies are identical, so the smallest row is the row;
+    the explicit aggregate (partially applied before the shuffle) keeps the choice deterministic."""
+    rest = [c for c in df.columns if c != "seq"]
+    return df.groupBy("seq").agg(F.min(F.struct(*rest)).alias("_r")).select("seq", *[F.col(f"_r.{c}") for c in rest])
+
+
 def valid_readings(messages: DataFrame) -> DataFrame:
     """Valid readings (duplicates of a ``seq`` still present): seq, site, device, received_at, temperature, humidity."""
     return (classify_messages(messages)
@@ -93,12 +100,11 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 
 def distinct_valid_readings(messages: DataFrame) -> DataFrame:
     """One valid reading per ``seq``; replayed copies are identical, so any copy serves."""
-    return valid_readings(messages).dropDuplicates(["seq"])
+    return one_per_seq(valid_readings(messages))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """One row per distinct rejected ``seq`` with the first failing reason."""
-    return (classify_messages(messages)
-            .where(F.col("reason").isNotNull())
-            .select("seq", "site", "device", "received_at", "reason")
-            .dropDuplicates(["seq"]))
+    return one_per_seq(classify_messages(messages)
+                       .where(F.col("reason").isNotNull())
+                       .select("seq", "site", "device", "received_at", "reason"))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.functions.numeric import rounded_mean_from_units, to_units
 from roomsense.functions.time import local_hour_start
-from roomsense.sources.messages import classify_messages
+from roomsense.sources.messages import classify_messages, one_per_seq
 from roomsense.sources.sites import with_site_offset
 from roomsense.streaming import store
 
@@ -41,21 +41,21 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame,
     p = _paths(root)
     classified = classify_messages(batch).persist()
     rejected = classified.where(F.col("reason").isNotNull()).select("seq", "site", "device", "received_at", "reason")
-    store.write_batch(rejected.dropDuplicates(["seq"]), p["quarantine"], batch_id)
+    store.write_batch(one_per_seq(rejected), p["quarantine"], batch_id)
     valid = classified.where(F.col("reason").isNull())
     valid = (with_site_offset(valid, sites)
              .withColumn("hour_start", local_hour_start("received_at", "tz_offset"))
              .select("seq", "site", "device", "received_at", "hour_start",
                      to_units("temperature", 2).alias("_t"), to_units("humidity", 2).alias("_h"))
-             .withColumn("day", F.to_date("hour_start"))
-             .dropDuplicates(["seq"]))
+             .withColumn("day", F.to_date("hour_start")))
+    valid = one_per_seq(valid)
     store.write_batch(valid, p["readings"], batch_id, ["day"])
     touched = valid.select("site", "device", "hour_start", "day").distinct()
     days = [r["day"] for r in touched.select("day").distinct().collect()]
     if days:
         readings = (spark.read.parquet(p["readings"])
                     .where(F.col("day").isin(days) & (F.col("batch") <= batch_id)))
-        once = readings.dropDuplicates(["seq"])
+        once = one_per_seq(readings.drop("batch"))
         recomputed = (once.join(touched.drop("day"), ["site", "device", "hour_start"], "left_semi")
                       .groupBy("site", "device", "hour_start")
                       .agg(F.sum("_t").alias("_st"), F.sum("_h").alias("_sh"), F.count(F.lit(1)).alias("n_readings")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.operators.asof import asof_join
-from roomsense.sources.messages import classify_messages
+from roomsense.sources.messages import classify_messages, one_per_seq
 from roomsense.streaming import store
 
 REFRESH_US = 10 * 60 * 1_000_000
@@ -88,9 +88,8 @@ def previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 def new_readings(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Valid readings of the batch, one per seq, minus seqs already enriched by earlier batches."""
-    valid = (classify_messages(batch).where(F.col("reason").isNull())
-             .select("seq", "site", "device", "received_at", "temperature", "humidity")
-             .dropDuplicates(["seq"]))
+    valid = one_per_seq(classify_messages(batch).where(F.col("reason").isNull())
+                        .select("seq", "site", "device", "received_at", "temperature", "humidity"))
     done = store.read_batches(spark, _paths(root)["rows"], ROW_SCHEMA, before=batch_id)
     return valid.join(done.select("seq"), "seq", "left_anti")
 

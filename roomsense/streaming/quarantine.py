@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomsense.sources.messages import classify_messages
+from roomsense.sources.messages import classify_messages, one_per_seq
 from roomsense.streaming import store
 
 SCHEMA = "seq bigint, site string, device string, received_at timestamp, reason string"
@@ -19,8 +19,8 @@ SCHEMA = "seq bigint, site string, device string, received_at timestamp, reason
 
 def start_quarantine(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def run(batch, batch_id):
-        rejected = (classify_messages(batch).where(F.col("reason").isNotNull())
-                    .select("seq", "site", "device", "received_at", "reason").dropDuplicates(["seq"]))
+        rejected = one_per_seq(classify_messages(batch).where(F.col("reason").isNotNull())
+                               .select("seq", "site", "device", "received_at", "reason"))
         store.write_batch(rejected, sink, batch_id)
 
     w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
