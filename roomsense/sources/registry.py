@@ -1,7 +1,7 @@
 """The capture process's device registry: device name to site, number, CSV file and
 the readings of an unfinished hour.
 
-On disk it is one JSON object keyed by device.  Numbers are assigned per site
+On disk it is one JSON object keyed by device, one device per line.  Numbers are assigned per site
 in order of each device's first valid reading and never change.
 """
 
@@ -25,27 +25,47 @@ def csv_file_name(device_number, month) -> F.Column:
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Load a saved registry file; a missing file is an empty registry."""
+    """Load a saved registry; a missing path is an empty registry.
+
+    A folder written by ``write_registry`` is read line by line, one device per
+    line, so no task holds the whole document.  A single file (as the capture
+    process writes it) is parsed as one JSON document.
+    """
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     empty = spark.createDataFrame([], f"device string, site string, device_number int, csv_file string, hourly {HOURLY}")
     if not fs.exists(hpath):
         return empty
-    text = spark.read.text(path, wholetext=True)
-    entries = text.select(F.explode(F.from_json("value", f"map<string, {ENTRY}>")).alias("device", "e"))
+    if fs.getFileStatus(hpath).isDirectory():
+        lines = spark.read.text(path).select(F.trim("value").alias("value")).where(~F.col("value").isin("", "{", "}"))
+        doc = F.concat(F.lit("{"), F.regexp_replace("value", r"^,", ""), F.lit("}"))
+    else:
+        lines = spark.read.text(path, wholetext=True)
+        doc = F.col("value")
+    entries = lines.select(F.explode(F.from_json(doc, f"map<string, {ENTRY}>")).alias("device", "e"))
     return entries.select("device", "e.site", "e.device_number", "e.csv_file", "e.hourly")
 
 
 def write_registry(registry: DataFrame, path: str) -> None:
     """Save as one JSON object keyed by device (the capture process's file format).
 
-    The registry is a dimension of devices, so building the single object in
-    one task is bounded by the fleet size.
+    Each device is one line ``"device":{...}``, comma-led except the first; an
+    opening and a closing brace line bracket them.  The lines are range-sorted
+    by device, so the part files, concatenated in name order, are one JSON
+    object, and every part is written by its own task.
     """
     entry = F.struct("site", "device_number", "csv_file", "hourly")
-    doc = registry.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("device", entry)))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    pair = F.to_json(F.create_map(F.col("device"), entry))
+    inner = F.expr("substring(_pair, 2, length(_pair) - 2)")
+    first = registry.agg(F.min("device")).scalar()
+    body = (registry.select("device", pair.alias("_pair"))
+            .select(F.lit(1).alias("_part"), "device",
+                    F.concat(F.when(F.col("device") == first, F.lit("")).otherwise(F.lit(",")), inner).alias("value")))
+    spark = registry.sparkSession
+    braces = spark.createDataFrame([(0, None, "{"), (2, None, "}")], "_part int, device string, value string")
+    (body.unionByName(braces).orderBy("_part", "device").select("value")
+     .write.mode("overwrite").text(path))
 
 
 def first_valid_readings(readings: DataFrame) -> DataFrame:
