@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from roomsense.functions.time import local_wall_clock
 from roomsense.models import nn
 from roomsense.models.artifacts import SavedDetector
+from roomsense.operators.keys import join_null_safe
 from roomsense.sources.sites import with_site_offset
 from roomsense.streaming import store
 
@@ -64,11 +65,22 @@ def score_readings(spark: SparkSession, enriched: DataFrame, model: SavedDetecto
 
 
 def with_alert_counts(scored: DataFrame, prior: DataFrame) -> DataFrame:
-    """Running count of anomalous readings per device in (received_at, seq) order, after ``prior`` counts."""
-    w = Window.partitionBy("device").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("long")).over(w)
-    return (scored.join(prior.select("device", F.col("alert_count").alias("_prior")), "device", "left")
-            .withColumn("alert_count", F.coalesce(F.col("_prior"), F.lit(0)) + running)
+    """Running count of anomalous readings per device in (received_at, seq) order, after ``prior`` counts.
+
+    A busy device is not sorted in one task: anomalies are counted per device
+    and minute, the running offsets of that small table are joined back, and
+    only the rows of one device-minute are ordered together.
+    """
+    minute = F.floor(F.unix_micros("received_at") / F.lit(60_000_000)).cast("bigint")
+    keyed = scored.withColumns({"_flag": F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("long"), "_m": minute})
+    totals = keyed.groupBy("device", "_m").agg(F.sum("_flag").alias("_t"))
+    before = Window.partitionBy("device").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("device", "_m", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
+    inside = Window.partitionBy("device", "_m").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    running = join_null_safe(keyed, offsets, ["device", "_m"]).withColumn(
+        "_run", F.col("_o") + F.sum("_flag").over(inside))
+    return (running.join(prior.select("device", F.col("alert_count").alias("_prior")), "device", "left")
+            .withColumn("alert_count", F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_run"))
             .select(*OUT_COLUMNS))
 
 

@@ -90,3 +90,25 @@ def test_quarantine_stream_exactly_once(spark):
     got = stream_quarantine.stored_quarantine(spark, root + "/sink")
     assert _same(got, quarantine(msgs))
     assert got.where(F.col("reason").isNull()).count() == 0
+
+
+def test_alert_counts_match_a_sequential_count(spark):
+    from roomsense.streaming.monitor import with_alert_counts
+
+    # made-up scores: one busy device over several minutes, ties on received_at, null flags, a null device
+    rows = []
+    for i in range(400):
+        dev = "hot" if i % 4 else ("cold" if i % 8 else None)
+        t = T0 + timedelta(seconds=(i * 13) // 3)
+        flag = None if i % 17 == 0 else (i % 3 == 0)
+        rows.append((1000 - i, "s1", dev, t, 0.5, flag, None))
+    scored = spark.createDataFrame(
+        rows, "seq long, site string, device string, received_at timestamp, score double, is_anomaly boolean, "
+              "reason string")
+    prior = spark.createDataFrame([("hot", 7)], "device string, alert_count long")
+    got = {r["seq"]: r["alert_count"] for r in with_alert_counts(scored.repartition(5), prior).collect()}
+    want, run = {}, {}
+    for seq, _, dev, t, _, flag, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        run[dev] = run.get(dev, 7 if dev == "hot" else 0) + (1 if flag else 0)
+        want[seq] = run[dev]
+    assert got == want
