@@ -17,7 +17,7 @@ from roomsense.operators import evaluation as ev
 from roomsense.operators import labels, scaling, splits
 from roomsense.plans import history
 from roomsense.sources.history import MEASURES, parse_history
-from roomsense.sources.sinks import write_table
+from roomsense.sources.sinks import stage, write_table
 from roomsense.sources.tables import read_table
 
 KEY = ["site", "device_number", "hour_start"]
@@ -138,8 +138,9 @@ def _knn_inputs(spark, base_dir):
     rows = _labelled_features(spark, base_dir)
     split = history.chronological_split(spark, base_dir).select(*history.ROW_KEY, "split")
     rows = rows.join(split, history.ROW_KEY)
-    wide = rows.select(*history.ROW_KEY, "is_anomaly", "split", *[F.col("features")[i].alias(c)
-                                                                  for i, c in enumerate(F_COLS)])
+    # staged once: the scaler fit, the size check and the search all read it
+    wide = stage(rows.select(*history.ROW_KEY, "is_anomaly", "split", *[F.col("features")[i].alias(c)
+                                                                        for i, c in enumerate(F_COLS)]), "knn-input")
     train = wide.where(F.col("split") != "test")
     stats = scaling.fit_minmax(train, F_COLS)
     scaled = scaling.apply_minmax(wide, stats, F_COLS).withColumn("features", F.array(*F_COLS))
