@@ -39,7 +39,7 @@ def _paths(root: str) -> dict[str, str]:
 def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame, climate_hours: DataFrame) -> None:
     spark = batch.sparkSession
     p = _paths(root)
-    classified = classify_messages(batch).persist()
+    classified = classify_messages(store.spread(batch)).persist()
     rejected = classified.where(F.col("reason").isNotNull()).select("seq", "site", "device", "received_at", "reason")
     store.write_batch(one_per_seq(rejected), p["quarantine"], batch_id)
     valid = classified.where(F.col("reason").isNull())
@@ -50,7 +50,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame,
              .withColumn("day", F.to_date("hour_start")))
     valid = one_per_seq(valid)
     store.write_batch(valid, p["readings"], batch_id, ["day"])
-    touched = valid.select("site", "device", "hour_start", "day").distinct()
+    written = store.read_batch(spark, p["readings"], batch_id)
+    touched = written.select("site", "device", "hour_start", "day").distinct()
     days = [r["day"] for r in touched.select("day").distinct().collect()]
     if days:
         readings = (spark.read.parquet(p["readings"])

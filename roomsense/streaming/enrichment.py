@@ -97,7 +97,7 @@ def new_readings(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
 def process_batch(batch: DataFrame, batch_id: int, root: str, responses: DataFrame) -> DataFrame:
     """Enrich one micro-batch and store its rows and state under ``batch_id``; returns the rows."""
     spark = batch.sparkSession
-    readings = new_readings(spark, root, batch, batch_id)
+    readings = new_readings(spark, root, store.spread(batch), batch_id)
     out = enrich_batch(readings, responses, previous_state(spark, root, batch_id)).persist()
     rows = out.where(F.col("kind") == "row").select(*[c.split()[0] for c in ROW_SCHEMA.split(", ")])
     state = out.where(F.col("kind") == "state").select("site", "cached_temperature", "cached_humidity",

@@ -19,7 +19,7 @@ SCHEMA = "seq bigint, site string, device string, received_at timestamp, reason
 
 def start_quarantine(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def run(batch, batch_id):
-        rejected = one_per_seq(classify_messages(batch).where(F.col("reason").isNotNull())
+        rejected = one_per_seq(classify_messages(store.spread(batch)).where(F.col("reason").isNotNull())
                                .select("seq", "site", "device", "received_at", "reason"))
         store.write_batch(rejected, sink, batch_id)
 

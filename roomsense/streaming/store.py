@@ -18,6 +18,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[
      .write.mode("overwrite").partitionBy(*parts).parquet(path))
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The batch over at least one partition per core.  A micro-batch of one small file is one
+    partition, and the payload parse would then run on one core; larger batches keep their split."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -34,6 +41,11 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return df
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """One committed batch, read from its own partition folder (no listing of other batches)."""
+    return spark.read.option("basePath", path).parquet(f"{path}/batch={int(batch_id)}")
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch."""
     cols = [c for c in df.columns if c not in keys]
