@@ -1,7 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as a Spark job.
 
-Each tree's 256-row sample is drawn by a seeded hash per (tree, row), so the
-sampling is one map-side filter; the samples are grouped by tree and each
+Each tree's 256-row sample is drawn by seeded hashes: one per row picks a
+uniform pool of about four times the rows all trees need, and one per (tree,
+row) of the pool picks the tree's rows, so the sampling is a map-side filter
+that expands only the pool; the samples are grouped by tree and each
 tree is grown in its own task with ``applyInPandas``.  The forest (100 trees
 of at most 511 nodes, a bound fixed by the sample size) is broadcast and rows
 are scored in Arrow batches.
@@ -30,6 +32,14 @@ def c_factor(n: float) -> float:
     return 2.0 * (np.log(n - 1.0) + EULER) - 2.0 * (n - 1.0) / n
 
 
+def c_factors(n: np.ndarray) -> np.ndarray:
+    """``c_factor`` of every entry of ``n`` at once."""
+    n = np.asarray(n, dtype=float)
+    big = np.maximum(n, 3.0)
+    out = 2.0 * (np.log(big - 1.0) + EULER) - 2.0 * (big - 1.0) / big
+    return np.where(n <= 1, 0.0, np.where(n == 2, 1.0, out))
+
+
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> np.ndarray:
     """Flat tree: rows (feature, threshold, left, right, size); feature -1 marks a leaf."""
     nodes = []
@@ -59,6 +69,7 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> np.nda
 
 def path_lengths(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
     out = np.zeros(len(x))
+    leaf_extra = c_factors(tree[:, 4])
     node = np.zeros(len(x), dtype=int)
     depth = np.zeros(len(x))
     active = np.ones(len(x), dtype=bool)
@@ -66,7 +77,7 @@ def path_lengths(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
         feat = tree[node, 0].astype(int)
         leaf = feat < 0
         done = active & leaf
-        out[done] = depth[done] + np.array([c_factor(s) for s in tree[node[done], 4]])
+        out[done] = depth[done] + leaf_extra[node[done]]
         active &= ~leaf
         if not active.any():
             break
@@ -83,11 +94,18 @@ def fit_isolation_forest(spark: SparkSession, df: DataFrame, x_col: str, key_col
     """Grow ``trees`` isolation trees, each on about ``sample_size`` hash-sampled rows."""
     n = df.count()
     p = min(1.0, sample_size / max(n, 1))
+    # A row-level pool of about four times the rows all trees need is kept first, so only the pool
+    # is expanded per tree; within it a row joins a tree with chance p / pool, i.e. p overall.
+    pool = min(1.0, 4.0 * trees * p)
+    keys = [F.col(k) for k in key_cols]
+
+    def unit(*salt):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *salt, *keys), 11).cast("double") / F.lit(float(2 ** 53))
+
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("tree"), *[F.col(k) for k in key_cols]), 11)
-         .cast("double") / F.lit(float(2 ** 53)))
-    sampled = (df.select(*key_cols, x_col).withColumn("tree", tree_ids)
-               .where(u < F.lit(p)).select("tree", F.col(x_col).alias("x")))
+    sampled = (df.select(*key_cols, x_col).where(unit(F.lit(-1)) < F.lit(pool))
+               .withColumn("tree", tree_ids)
+               .where(unit(F.col("tree")) < F.lit(p / pool)).select("tree", F.col(x_col).alias("x")))
     depth = int(np.ceil(np.log2(max(sample_size, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
