@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -230,13 +231,19 @@ def rff_features(df: DataFrame, dim: int, gamma: float, components: int = 200, s
 def rbf_svm_scores(train: DataFrame, test: DataFrame, dim: int = 5) -> DataFrame:
     """Kernel SVM approximation: random Fourier features, a linear SVM, and Platt scaling of its margin."""
     gamma = 1.0 / dim
-    tr = rff_features(train, dim, gamma).withColumn("v", array_to_vector("rff")) \
-        .withColumn("label", F.col("is_anomaly").cast("double"))
+    # Both fits pass over the training rows once per iteration; keeping the projected
+    # rows runs the Python projection once instead of once per pass.
+    tr = rff_features(train, dim, gamma).select(
+        array_to_vector("rff").alias("v"), F.col("is_anomaly").cast("double").alias("label")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     te = rff_features(test, dim, gamma).withColumn("v", array_to_vector("rff"))
     svm = LinearSVC(featuresCol="v", labelCol="label", regParam=0.001, maxIter=200).fit(tr)
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    tr_m = svm.transform(tr).withColumn("m", array_to_vector(F.array(margin))).drop("rawPrediction", "prediction")
+    tr_m = svm.transform(tr).select(array_to_vector(F.array(margin)).alias("m"), "label") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     platt = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0).fit(tr_m)
+    tr_m.unpersist()
+    tr.unpersist()
     te_m = svm.transform(te).withColumn("margin", margin).withColumn("m", array_to_vector(F.array("margin")))
     return platt.transform(te_m.drop("rawPrediction", "prediction", "probability")) \
         .select(*KEY, "is_anomaly", "margin", _prob1().alias("probability"))
