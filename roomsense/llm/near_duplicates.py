@@ -118,6 +118,35 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * union).select("a", "b"))
 
 
+def _several_parts(placed: DataFrame) -> DataFrame:
+    """Members of the buckets that hold documents of more than one component."""
+    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return placed.join(split.select("bucket"), "bucket", "left_semi")
+
+
+def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Bucket mates of different components that may still be linked.
+
+    A shingle that no other open document has cannot be common to a pair.  So
+    the shingles a document shares with any of them bound its similarity, and
+    that bound rules out most mates in a large group of edited copies: first
+    those that not even the shortest mate could match, then single pairs.
+    """
+    members = _several_parts(placed)
+    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    alone = (shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    sizes = sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left").select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+    members = members.join(sizes, "id")
+    shortest = members.groupBy("bucket").agg(F.min("n").alias("shortest"))
+    members = members.join(shortest, "bucket").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("shortest")))
+    members = stage(_several_parts(members), "open-buckets")
+    a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "part", "n", "common"))) for end in "ab")
+    possible = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return (a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -144,12 +173,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     links = stage(_linked(_alike(closest, signatures), sets, percent), "first-links")
 
     so_far = connected_components(links)
-    placed = members.join(so_far, F.col("b") == F.col("id"), "left").select("bucket", "b", F.coalesce("component", "b").alias("part"))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    open_members = stage(placed.join(split, "bucket"), "open-buckets")
-    left, right = (open_members.select("bucket", F.col("b").alias(end), F.col("part").alias(f"part_{end}")) for end in "ab")
-    pairs = left.join(right, "bucket").where("a < b and part_a != part_b").select("a", "b").distinct()
-    more = _linked(_alike(pairs, signatures), sets, percent)
+    placed = stage(members.join(so_far, F.col("b") == F.col("id"), "left")
+                   .select("bucket", F.col("b").alias("id"), F.coalesce("component", "b").alias("part")), "bucket-parts")
+    pairs = _open_pairs(placed, sets, percent)
+    more = stage(_linked(_alike(pairs, signatures), sets, percent), "further-links")
     components = connected_components(links.unionByName(more))
 
     grouped = (profiles.select("doc_id", *content).join(first, content, "left")
