@@ -12,12 +12,16 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from roomsense.llm.tables import read_table
 from roomsense.llm.text import bounded_batches
@@ -31,45 +35,79 @@ GROUP_PIECES = 16_384
 _CACHED_WORDS = 1_000_000
 
 
+def _byte_signs() -> dict[int, int]:
+    """Byte-level vocabularies write bytes that are no visible Latin-1 signs as characters from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_SIGNS = _byte_signs()
+
+
+class _Numbered(dict):
+    """Numbers for new keys, in the order in which they are first looked up."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class WordTokenizer:
-    """Token ids of texts, with the ids of words seen before taken from memory.
+    """Token ids of texts, with words and parts of words seen before taken from memory.
 
-    It needs a tokenizer that drops white space and never joins text across
-    it; the ids then equal those of the whole text.
+    It serves tokenizers that ignore case and white space and split text into
+    runs of letters, single digits, runs of other signs and English
+    contractions.  The ids then equal those of the whole text.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[bytes, int] = {}
+        self.words, self.parts = _Numbered(), {}
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.slots) + len(words) > _CACHED_WORDS:
-            self.forget()
-        new = sorted(words - self.slots.keys())
-        found = [x.ids for x in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-        self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
+    def _split(self, word: bytes) -> list[str]:
+        """Parts that are tokenised on their own; none for a word in which that might go wrong."""
+        text = word.lower().decode()
+        if "<|" in text:  # could spell a special token
+            return []
+        if not text.isascii():
+            if len(text.lower()) != len(text) or "\u03a3" in text or not is_normalized("NFC", text):
+                return []
+            text = text.lower()
+        return self._PARTS.findall(text)
+
+    def _learn(self) -> None:
+        known = len(self.starts) - 1
+        words = list(islice(self.words, known, None))
+        split = [self._split(word) for word in words]
+        for part in {part for parts in split for part in parts} - self.parts.keys():
+            self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_SIGNS))]
+        for i, parts in enumerate(split):
+            if not parts:
+                whole = words[i].decode()
+                self.parts[whole] = self.tokenizer.encode(whole, add_special_tokens=False).ids
+                split[i] = [whole]
+        found = [[i for part in parts for i in self.parts[part]] for parts in split]
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        if len(self.words) > _CACHED_WORDS:
+            self.forget()
         words = [(text or "").encode().split() for text in texts]
-        distinct = set().union(*words)
-        if not distinct <= self.slots.keys():
-            self.learn(distinct)
-        return [self._ids(w) for w in words]
-
-    def _ids(self, words: list[bytes]) -> np.ndarray:
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        starts, lengths = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
-        ends = np.cumsum(lengths)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(self.words) >= len(self.starts):
+            self._learn()
+        starts, lengths = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
+        return np.split(ids, ends[np.cumsum([len(w) for w in words])[:-1]])
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +125,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
     """
 
     def pieces(batches):
-        for batch in bounded_batches(batches, "text", 4 << 20):
+        for batch in bounded_batches(batches, "text"):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), _tokenizer(tokenizer).encode(batch["text"].to_pylist()), strict=True):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
