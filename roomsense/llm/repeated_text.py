@@ -101,8 +101,9 @@ def _stretches(docs: DataFrame) -> DataFrame:
             data, offsets = utf8(batch["text"])
             if len(data) < WINDOW:
                 continue
-            hashes, at = RangeHashes(data), np.arange(len(data) - ANCHOR + 1)
-            low = (hashes.of(at, at + ANCHOR) >> np.uint64(31) << np.uint64(31)) | at.astype(np.uint64)
+            hashes = RangeHashes(data)
+            low = hashes.windows(ANCHOR) & ~np.uint64(2**31 - 1)
+            low |= np.arange(len(low), dtype=np.uint64)
             span = 1
             while 2 * span <= reach:
                 low = np.minimum(low[:-span], low[span:])
@@ -176,7 +177,7 @@ def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_ranges(docs: DataFrame, shard_bytes: int = SHARD_BYTES, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """``doc_id``, ``start`` and ``length`` of ranges whose windows all start earlier too; ranges may overlap."""
-    stretches = _stretches(docs)
+    stretches = stage(_stretches(docs), "anchored-stretches")
     frequent = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     stretches = stage(stretches.join(frequent, "anchor", "left_semi"), "repeated-anchors")
     first = stretches.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.count("*").alias("n"))

@@ -99,6 +99,10 @@ class RangeHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * _powers(_BASE, bits)[:len(data)], out=self.sums[1:])
 
+    def windows(self, width: int, salt: int = 0) -> np.ndarray:
+        """Hash of every run of ``width`` bytes."""
+        return mixed((self.sums[width:] - self.sums[:-width]) * self.inverse[:max(len(self.sums) - width, 0)] + np.uint64(width), salt)
+
     def of(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64), salt)
 
@@ -110,8 +114,11 @@ def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     return RangeHashes(data, lowered()).of(starts, ends), first
 
 
-def bounded_batches(batches, column: str, max_bytes: int = 8 << 20):
-    """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one longer row."""
+def bounded_batches(batches, column: str, max_bytes: int = 1 << 20):
+    """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one longer row.
+
+    The NumPy passes run several times faster while their arrays fit the cache.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         total, start = np.concatenate(([0], np.cumsum(lengths))), 0
