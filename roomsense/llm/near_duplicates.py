@@ -84,7 +84,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 "set_sum": np.array(sums, np.uint64).view(np.int64), "set_mark": np.array(marks, np.uint64).view(np.int64),
                 "bands": pa.array(bands, pa.list_(pa.int64())), "signature": pa.array(signatures, pa.list_(pa.int16()))})
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.mapInArrow(
         profiles, "doc_id long, n_shingles long, set_sum long, set_mark long, bands array<long>, signature array<short>")
 
 
@@ -93,7 +93,7 @@ def _sets(docs: DataFrame) -> DataFrame:
         for batch in bounded_batches(batches, "text"):
             yield pa.record_batch({"id": batch["doc_id"], "shingles": pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<long>")
+    return docs.drop("id").mapInArrow(sets, "id long, shingles array<long>")
 
 
 def _side(table: DataFrame, end: str, column: str) -> DataFrame:
@@ -155,6 +155,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     ``component_id``, and that one is kept.  Texts without words are linked
     with nothing.
     """
+    docs = docs.select("doc_id", "text")
     profiles = stage(_profiles(docs), "shingle-profiles")
     content = ["n_shingles", "set_sum", "set_mark"]
     first = profiles.where("n_shingles > 0").groupBy(content).agg(F.min("doc_id").alias("id"))

@@ -46,7 +46,7 @@ def draw_pivots(embeddings: DataFrame, count: int = PIVOTS) -> np.ndarray:
     rows = embeddings.where("embedding is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * count).select("embedding").toArrow()
     vectors = unit_vectors(rows["embedding"].combine_chunks())[1] if rows.num_rows else []
     width = max((len(v) for v in vectors), default=0)
-    return np.array([v for v in vectors if len(v) == width][:count]).reshape(-1, width)
+    return np.array([v for v in vectors if len(v) == width][:count]).reshape(-1, width or 1)
 
 
 def pivot_lists(embeddings: DataFrame, pivots: np.ndarray) -> DataFrame:

@@ -134,7 +134,7 @@ def read_records(file, ids: set[int] | None = None) -> Iterator[tuple[int, bytes
         entries = entries[n:]
 
 
-def write_packages(pages: DataFrame, folder: str) -> DataFrame:
+def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to packages in ``folder``; returns their paths and sizes.
 
     Of pages with equal html the one of the smallest id is stored whole and the
@@ -166,7 +166,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
                 html = (row["html"] or "").encode()
                 records.append((row["page_id"], warc_record(row["page_id"], row["url"], html, row["refers_to"], date)))
                 size += len(html)
-                if size >= PACKAGE_BYTES:
+                if size >= package_bytes:
                     yield flush()
                     records, size = [], 0
         if records:
