@@ -28,6 +28,8 @@ ANCHOR = 20
 SHARD_BYTES = 2 << 20
 #: Stretches around one anchor that one shard takes; those of more frequent anchors are dealt over several.
 SHARD_STRETCHES = 10_000
+#: Windows at neighbouring places around an anchor that shards are merged by at first.
+NEIGHBOURS = 9
 
 
 def suffix_array(text: np.ndarray, depth: int = WINDOW) -> np.ndarray:
@@ -93,7 +95,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int = WINDOW) ->
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """One row per anchor place: the anchor's hash, and the range of the windows that picked it with its hash."""
+    """One row per anchor place: the anchor's hash, the range of the windows that picked it, that range's hash,
+    and how many bytes lead up to the anchor."""
 
     def stretches(batches):
         reach = WINDOW - ANCHOR + 1
@@ -119,37 +122,39 @@ def _stretches(docs: DataFrame) -> DataFrame:
             anchor, doc = anchor[heads], doc[heads]
             yield pa.record_batch({
                 "anchor": hashes.of(anchor, anchor + ANCHOR, 1).view(np.int64), "content": hashes.of(first, end, 2).view(np.int64),
-                "doc_id": batch["doc_id"].take(pa.array(doc)), "start": first - offsets[doc], "length": end - first})
+                "doc_id": batch["doc_id"].take(pa.array(doc)), "start": first - offsets[doc], "length": end - first, "lead": anchor - first})
 
-    return docs.select("doc_id", "text").mapInArrow(stretches, "anchor long, content long, doc_id long, start long, length long")
+    return docs.select("doc_id", "text").mapInArrow(stretches, "anchor long, content long, doc_id long, start long, length long, lead long")
 
 
 def _cut_out(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     """The text of the given stretches, with their shard."""
-    wanted = stretches.groupBy(F.col("doc_id").alias("cut_in")).agg(F.collect_list(F.struct("shard", "dealt", "start", "length")).alias("cuts"))
+    wanted = stretches.groupBy(F.col("doc_id").alias("cut_in")).agg(F.collect_list(F.struct("shard", "dealt", "lead", "start", "length")).alias("cuts"))
 
     def cut(batches):
         for batch in bounded_batches(batches, "text"):
             data, offsets = utf8(batch["text"])
             cuts = batch["cuts"].combine_chunks() if isinstance(batch["cuts"], pa.ChunkedArray) else batch["cuts"]
             counts, values = np.diff(cuts.offsets.to_numpy()), cuts.flatten()
-            shard, dealt, start, length = values.flatten()
+            shard, dealt, lead, start, length = values.flatten()
             row = np.repeat(np.arange(batch.num_rows), counts)
             begin, length = offsets[row] + start.to_numpy(), length.to_numpy()
             ends = np.cumsum(length)
             places = np.arange(ends[-1]) + np.repeat(begin - ends + length, length)
             pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(data[places])])
-            yield pa.record_batch({"shard": shard, "dealt": dealt, "doc_id": batch["doc_id"].take(pa.array(row)), "start": start, "piece": pieces.cast(pa.binary())})
+            yield pa.record_batch({"shard": shard, "dealt": dealt, "lead": lead, "doc_id": batch["doc_id"].take(pa.array(row)), "start": start, "piece": pieces.cast(pa.binary())})
 
     return (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("cut_in")).drop("cut_in")
-            .mapInArrow(cut, "shard long, dealt boolean, doc_id long, start long, piece binary"))
+            .mapInArrow(cut, "shard long, dealt boolean, lead long, doc_id long, start long, piece binary"))
 
 
 def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     """Ranges of a shard's documents that are covered by windows with an earlier copy in it.
 
-    Windows of dealt stretches that have none get a row with their 128-bit name
-    instead, so that shards with the same anchor can be merged.
+    Windows of dealt stretches that have none are named, so that shards with
+    the same anchor can be merged.  Neighbouring ones share a row, with the name
+    of the bytes common to all windows at these places around the anchor: where
+    no other shard has those bytes, it has none of the windows.
     """
     shard = shard.sort_values(["doc_id", "start"], ignore_index=True)
     text, lengths = np.frombuffer(b"".join(shard["piece"]), np.uint8), shard["piece"].str.len().to_numpy()
@@ -166,13 +171,21 @@ def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     again = np.unique(place[order[later]])
     cut = np.flatnonzero(np.diff(again, prepend=-2) != 1)
     start, last = again[cut], again[np.append(cut[1:], len(again)) - 1] if len(again) else again
-    ranges = pd.DataFrame({"doc_id": doc_id[start >> 34], "start": start & (2**34 - 1), "length": last - start + WINDOW, "name": 0, "name_2": 0})
-    alone = order[~later]
+    ranges = pd.DataFrame({"doc_id": doc_id[start >> 34], "start": start & (2**34 - 1), "length": last - start + WINDOW})
+    alone = np.sort(order[~later])
     alone = alone[shard["dealt"].to_numpy()[row[alone]]]
-    alone = alone[np.unique(place[alone], return_index=True)[1]]
-    names = [RangeHashes(text, salt=salt).of(alone, alone + WINDOW).view(np.int64) for salt in (0, 1)] if len(alone) else [alone, alone]
-    open_ = pd.DataFrame({"doc_id": doc_id[place[alone] >> 34], "start": place[alone] & (2**34 - 1), "length": 0, "name": names[0], "name_2": names[1]})
-    return pd.concat([ranges, open_], ignore_index=True)
+    if not len(alone):
+        return ranges.assign(name=0, name_2=0, windows=None, windows_2=None)
+    before_anchor = shard["lead"].to_numpy()[row[alone]] - offset[alone]
+    places = before_anchor // NEIGHBOURS
+    heads = np.flatnonzero(np.concatenate(([True], (np.diff(places) != 0) | (np.diff(alone) != 1))))
+    core = alone[heads] + before_anchor[heads] - places[heads] * NEIGHBOURS
+    hashes = [RangeHashes(text, salt=salt) for salt in (0, 1)]
+    name, name_2 = (h.of(core, core + WINDOW - NEIGHBOURS + 1).view(np.int64) for h in hashes)
+    windows, windows_2 = (np.split(h.of(alone, alone + WINDOW).view(np.int64), heads[1:]) for h in hashes)
+    open_ = pd.DataFrame({"doc_id": shard["doc_id"].to_numpy()[row[alone[heads]]], "start": place[alone[heads]] & (2**34 - 1), "length": 0,
+                          "name": name, "name_2": name_2, "windows": windows, "windows_2": windows_2})
+    return pd.concat([ranges.assign(name=0, name_2=0, windows=None, windows_2=None), open_], ignore_index=True)
 
 
 def repeated_ranges(docs: DataFrame, shard_bytes: int = SHARD_BYTES, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
@@ -180,7 +193,7 @@ def repeated_ranges(docs: DataFrame, shard_bytes: int = SHARD_BYTES, shard_stret
     stretches = stage(_stretches(docs), "anchored-stretches")
     frequent = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     stretches = stage(stretches.join(frequent, "anchor", "left_semi"), "repeated-anchors")
-    first = stretches.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.count("*").alias("n"))
+    first = stretches.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "length", "lead")).alias("first"), F.count("*").alias("n"))
     first = stage(first, "distinct-stretches")
     copies = (stretches.join(first.where("n > 1").drop("n"), ["anchor", "content"])
               .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).select("doc_id", "start", "length"))
@@ -191,13 +204,16 @@ def repeated_ranges(docs: DataFrame, shard_bytes: int = SHARD_BYTES, shard_stret
     unsettled = (first.drop("n").join(several, "anchor").withColumn("dealt", F.col("n") > shard_stretches)
                  .select("dealt", "first.*", F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")))
     found = stage(_cut_out(docs, unsettled).groupBy("shard").applyInPandas(
-        repeated_in_shard, "doc_id long, start long, length long, name long, name_2 long"), "shard-repeats")
+        repeated_in_shard, "doc_id long, start long, length long, name long, name_2 long, windows array<long>, windows_2 array<long>"), "shard-repeats")
     return copies.unionByName(found.where("length > 0").select("doc_id", "start", "length")).unionByName(_merged(found))
 
 
 def _merged(found: DataFrame) -> DataFrame:
     """Windows that are first in their shard but not in all shards."""
-    names, alone = ["name", "name_2"], found.where("length = 0")
+    names, open_ = ["name", "name_2"], found.where("length = 0")
+    shared = open_.groupBy(names).agg(F.count("*").alias("n")).where("n > 1").select(names)
+    alone = (open_.join(shared, names, "left_semi").select("doc_id", "start", F.posexplode(F.arrays_zip("windows", "windows_2")))
+             .select("doc_id", (F.col("start") + F.col("pos")).alias("start"), F.col("col.windows").alias("name"), F.col("col.windows_2").alias("name_2")))
     first = alone.groupBy(names).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return alone.join(first, names).where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", F.lit(WINDOW).cast("long").alias("length"))
 
