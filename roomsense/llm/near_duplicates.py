@@ -2,10 +2,10 @@
 
 Documents with equal shingle sets are one text from the start.  Signatures of
 the remaining ones are cut into bands; documents that agree on a whole band
-share a bucket.  First every document is compared with the bucket mate of the
-smallest id that shares most bands, which joins large groups of copies with
-one comparison each.  Only pairs of a bucket that still lie in different
-components are then compared with each other.
+share a bucket.  First every document is compared with one mate, of the
+smallest id in a bucket, and then with the most central one, which joins large
+groups of copies with few comparisons each.  Only pairs of a bucket that still
+lie in different components are then compared with each other.
 """
 
 from __future__ import annotations
@@ -124,20 +124,31 @@ def _several_parts(placed: DataFrame) -> DataFrame:
     return placed.join(split.select("bucket"), "bucket", "left_semi")
 
 
-def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_sizes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each member's set size ``n`` and how many of its shingles a document of another component has too (``common``)."""
+    shingles = (members.select("id", "part").distinct().join(sets, "id")
+                .select("id", "part", F.explode("shingles").alias("shingle")))
+    crossing = shingles.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+    common = shingles.join(crossing, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("common"))
+    sizes = sets.select("id", F.size("shingles").alias("n")).join(common, "id", "left").select("id", "n", F.coalesce("common", F.lit(0)).alias("common"))
+    return members.join(sizes, "id")
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's most central one: edited copies differ from their original less than from each other."""
+    centre = members.groupBy("bucket").agg(F.min(F.struct((1 - F.col("common") / F.col("n")).alias("own"), "id", "part")).alias("centre"))
+    return (members.join(centre, "bucket").where("part != centre.part")
+            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Bucket mates of different components that may still be linked.
 
-    A shingle that no other open document has cannot be common to a pair.  So
-    the shingles a document shares with any of them bound its similarity, and
-    that bound rules out most mates in a large group of edited copies: first
-    those that not even the shortest mate could match, then single pairs.
+    A shingle that only one component has cannot be common to such a pair.  So
+    the shingles a document shares with other components bound its similarity,
+    and that bound rules out most mates in a large group of edited copies:
+    first those that not even the shortest mate could match, then single pairs.
     """
-    members = _several_parts(placed)
-    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    alone = (shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    sizes = sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left").select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-    members = members.join(sizes, "id")
     shortest = members.groupBy("bucket").agg(F.min("n").alias("shortest"))
     members = members.join(shortest, "bucket").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("shortest")))
     members = stage(_several_parts(members), "open-buckets")
@@ -174,11 +185,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     links = stage(_linked(_alike(closest, signatures), sets, percent), "first-links")
 
     so_far = connected_components(links)
-    placed = stage(members.join(so_far, F.col("b") == F.col("id"), "left")
-                   .select("bucket", F.col("b").alias("id"), F.coalesce("component", "b").alias("part")), "bucket-parts")
-    pairs = _open_pairs(placed, sets, percent)
+    placed = (members.join(so_far, F.col("b") == F.col("id"), "left")
+              .select("bucket", F.col("b").alias("id"), F.coalesce("component", "b").alias("part")))
+    open_members = stage(_with_sizes(_several_parts(stage(placed, "bucket-parts")), sets), "open-members")
+    central = stage(_linked(_alike(_central_pairs(open_members), signatures), sets, percent), "central-links")
+
+    joined = connected_components(central.join(so_far.select(F.col("id").alias("a"), F.col("component").alias("part_a")), "a", "left")
+                                  .join(so_far.select(F.col("id").alias("b"), F.col("component").alias("part_b")), "b", "left")
+                                  .select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
+    open_members = (open_members.join(joined.withColumnRenamed("id", "part"), "part", "left")
+                    .withColumn("part", F.coalesce("component", "part")).drop("component"))
+    open_members = _several_parts(stage(open_members.select("bucket", "id", "part"), "open-members"))
+    pairs = _open_pairs(stage(_with_sizes(open_members, sets), "open-members"), percent)
     more = stage(_linked(_alike(pairs, signatures), sets, percent), "further-links")
-    components = connected_components(links.unionByName(more))
+    components = connected_components(links.unionByName(central).unionByName(more))
 
     grouped = (profiles.select("doc_id", *content).join(first, content, "left")
                .select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id"))
