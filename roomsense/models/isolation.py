@@ -91,9 +91,10 @@ def path_lengths(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def fit_isolation_forest(spark: SparkSession, df: DataFrame, x_col: str, key_cols: Sequence[str],
                          trees: int = 100, sample_size: int = 256, seed: int = 42) -> list[np.ndarray]:
-    """Grow ``trees`` isolation trees, each on about ``sample_size`` hash-sampled rows."""
+    """Grow ``trees`` isolation trees, each on the ``sample_size`` rows whose hashes are smallest for it, or all rows if fewer."""
     n = df.count()
-    p = min(1.0, sample_size / max(n, 1))
+    # More rows are drawn than needed, by over six deviations, so that every tree can choose its full sample.
+    p = min(1.0, (sample_size + 8 * sample_size**0.5 + 16) / max(n, 1))
     # A row-level pool of about four times the rows all trees need is kept first, so only the pool
     # is expanded per tree; within it a row joins a tree with chance p / pool, i.e. p overall.
     pool = min(1.0, 4.0 * trees * p)
@@ -105,15 +106,15 @@ def fit_isolation_forest(spark: SparkSession, df: DataFrame, x_col: str, key_col
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     sampled = (df.select(*key_cols, x_col).where(unit(F.lit(-1)) < F.lit(pool))
                .withColumn("tree", tree_ids)
-               .where(unit(F.col("tree")) < F.lit(p / pool)).select("tree", F.col(x_col).alias("x")))
+               .withColumn("draw", unit(F.col("tree"))).where(F.col("draw") < F.lit(p / pool))
+               .select("tree", "draw", F.col(x_col).alias("x")))
     depth = int(np.ceil(np.log2(max(sample_size, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["tree"].iloc[0])
+        pdf = pdf.sort_values("draw").head(sample_size)
         x = np.stack([np.asarray(v, dtype=float) for v in pdf["x"].to_numpy()])
         rng = np.random.default_rng(seed * 1000 + t)
-        if len(x) > sample_size:
-            x = x[rng.choice(len(x), sample_size, replace=False)]
         tree = grow_tree(x, rng, depth)
         buf = io.BytesIO()
         np.save(buf, tree)

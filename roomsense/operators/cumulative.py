@@ -20,10 +20,11 @@ _PER_E = 100
 
 
 def monotone_bucket(x: Column) -> Column:
-    """An integer non-decreasing in ``x`` (finite doubles), finer near every magnitude."""
+    """An integer non-decreasing in ``x``, finer near every magnitude; infinities have buckets of their own."""
     pos = F.lit(2_000_000) + F.floor(F.log(x) * F.lit(_PER_E))
     neg = F.lit(500_000) - F.floor(F.log(-x) * F.lit(_PER_E))
-    return (F.when(x > 0, pos).when(x < 0, neg).otherwise(F.lit(1_000_000))).cast("bigint")
+    infinite = float("inf")
+    return (F.when(x == infinite, F.lit(10_000_000)).when(x == -infinite, F.lit(0)).when(x > 0, pos).when(x < 0, neg).otherwise(F.lit(1_000_000))).cast("bigint")
 
 
 def running_sums(df: DataFrame, partition: Sequence[str], value: str, cols: Sequence[str],

@@ -136,7 +136,7 @@ def threshold_sweep(df: DataFrame, keys: Sequence[str], steps: int = 100) -> Dat
     fixed = (F.when((guess >= 0) & (t_at(guess) > F.col("score")), guess - 1)
              .when((guess < k) & (t_at(guess + 1) <= F.col("score")), guess + 1)
              .otherwise(guess))
-    # with M <= 0 every threshold is <= 0 and the sweep degenerates; count rows above each threshold directly
+    # with a top score of 0 or less only the rows that have it reach a threshold
     top_idx = F.when(m > 0, fixed).otherwise(F.when(F.col("score") >= m, F.lit(k)).otherwise(F.lit(-1)))
     per_bucket = (rows.withColumn("_i", top_idx).where(F.col("_i") >= 0)
                   .groupBy(*keys, "_i")
@@ -144,8 +144,9 @@ def threshold_sweep(df: DataFrame, keys: Sequence[str], steps: int = 100) -> Dat
     grid = tops.select(*keys, "_m", "_pos", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("step"))
     g = join_runs(grid, per_bucket.withColumnRenamed("_i", "step"), [*keys, "step"], "left")
     w = Window.partitionBy(*keys).orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumns({"tp": F.coalesce(F.sum("_bp").over(w), F.lit(0)),
-                       "fp": F.coalesce(F.sum("_bn").over(w), F.lit(0))})
+    # below zero the last threshold is the lowest one, and no score reaches the others
+    reached = {c: F.when(F.col("_m") < 0, F.col(c)).otherwise(F.sum(c).over(w)) for c in ("_bp", "_bn")}
+    g = g.withColumns({"tp": F.coalesce(reached["_bp"], F.lit(0)), "fp": F.coalesce(reached["_bn"], F.lit(0))})
     threshold = F.when(F.col("step") == k, F.col("_m")).otherwise(F.col("_m") * F.col("step") / k)
     return g.select(*keys, F.col("step").cast("int"), threshold.alias("threshold"),
                     _safe_div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
@@ -177,7 +178,8 @@ def exact_percentile(df: DataFrame, keys: Sequence[str], p: float = 0.95) -> Dat
         F.max(F.when(holds(F.col("_lo")), F.col("score"))).alias("_v_lo"),
         F.max(F.when(holds(F.least(F.col("_lo") + 1, F.col("n") - 1)), F.col("score"))).alias("_v_hi"),
         F.first("n").alias("n"), F.first("_frac").alias("_frac"))
-    thr = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
+    between = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
+    thr = F.when((F.col("_frac") == 0) | (F.col("_v_lo") == F.col("_v_hi")), F.col("_v_lo")).otherwise(between)
     return picked.select(*keys, F.col("n").cast("bigint"), thr.alias("threshold"))
 
 
@@ -231,12 +233,9 @@ def t_test_p_value(t: pd.Series, dof: pd.Series) -> pd.Series:
 
 
 def paired_t(pairs: DataFrame) -> DataFrame:
-    """From n, sum d, sum d^2 per pair: mean difference, t and two-sided p (null if n < 2 or zero deviation)."""
-    n = F.col("n")
-    mean = F.col("_sd") / n
-    var = F.when(n > 1, (F.col("_sdd") - n * mean * mean) / (n - 1))
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    """From count, mean and variance of the differences per pair: t and two-sided p (null if n < 2 or zero deviation)."""
+    n, mean, sd = F.col("n"), F.col("mean_difference"), F.sqrt("variance")
     t = F.when((n > 1) & (sd > 0), mean / (sd / F.sqrt(n)))
-    out = pairs.select("model_a", "model_b", n.cast("bigint").alias("n"), mean.alias("mean_difference"),
+    out = pairs.select("model_a", "model_b", n.cast("bigint").alias("n"), mean,
                        t.alias("t"))
     return out.withColumn("p", F.when(F.col("t").isNotNull(), t_test_p_value(F.col("t"), F.col("n") - 1)))

@@ -22,15 +22,13 @@ def hourly_device_mean(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per (site, device, local hour) with rounded means and the reading count.
 
     ``readings`` holds valid 2-decimal readings in which a replayed ``seq`` may
-    repeat.  Rows are hash-partitioned once on (site, device, hour_start); the
-    per-seq de-duplication and the hourly sums then both run inside those
-    partitions, so the job shuffles the readings a single time.
+    repeat.  Readings are spread by their ``seq`` as well, so a busy device's hour
+    is not sent to one task; what follows is one partial sum per task and hour.
     """
     r = (with_site_offset(readings, sites)
          .withColumn("hour_start", local_hour_start("received_at", "tz_offset"))
          .select("site", "device", "hour_start", "seq",
-                 to_units("temperature", 2).alias("_t"), to_units("humidity", 2).alias("_h"))
-         .repartition("site", "device", "hour_start"))
+                 to_units("temperature", 2).alias("_t"), to_units("humidity", 2).alias("_h")))
     once = (r.groupBy("site", "device", "hour_start", "seq")
             .agg(F.first("_t").alias("_t"), F.first("_h").alias("_h")))
     agg = (once.groupBy("site", "device", "hour_start")

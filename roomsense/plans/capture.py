@@ -96,7 +96,7 @@ def hourly_with_gaps(readings: DataFrame, registry: DataFrame, sites: DataFrame)
     means = hourly_device_mean(readings, sites)
     span = means.groupBy("site").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
     known = (registry.select("device", "site")
-             .unionByName(readings.select("device", "site"))
+             .unionByName(means.select("device", "site"))
              .distinct())
     grid = cleaning.hourly_grid(known.join(span, "site"), ["site", "device"], "_lo", "_hi")
     return (grid.join(means.withColumnRenamed("n_readings", "_n"),
@@ -140,8 +140,7 @@ def hourly_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_hourly_csv(rows: DataFrame, out_dir: str) -> None:
     """One CSV with header per site and file name; only touched files are rewritten."""
-    write_partitioned(rows.orderBy("site", "file_name", "time"), out_dir, ["site", "file_name"], fmt="csv",
-                      one_file_per_partition=True)
+    write_partitioned(rows, out_dir, ["site", "file_name"], fmt="csv", one_file_per_partition=True, order=["time"])
 
 
 def stored_hourly(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.models import isolation, knn
@@ -396,8 +396,8 @@ def threshold_calibration(spark: SparkSession, base_dir: str, tolerance: float =
     rec = predict(spark, grid, "x", model.spec, model.params, "recon")
     loss = reconstruction_error("x", "recon", "mae")
     out = rec.select("base_id", F.col("offset").cast("int"), "device_temperature", loss.alias("loss"))
-    tol = (out.where(F.abs("offset") <= tolerance).groupBy("base_id").agg(F.max("loss").alias("tolerance_threshold")))
-    return out.join(tol, "base_id")
+    near = F.when(F.abs("offset") <= tolerance, F.col("loss"))
+    return out.withColumn("tolerance_threshold", F.max(near).over(Window.partitionBy("base_id")))
 
 
 # ---------------------------------------------------------------- regressor, ensemble, scoring, ranking
@@ -498,7 +498,6 @@ def mutual_information_ranking(spark: SparkSession, base_dir: str, bins: int = 2
     term = F.col("n_bl") / F.col("n") * F.log(F.col("n_bl") * F.col("n") / (F.col("n_b") * F.col("n_l")))
     mi = j.groupBy("pos").agg(F.sum(term).alias("mutual_information"))
     names = F.array(*[F.lit(f) for f in FEATURES])
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("mutual_information").desc(), F.col("pos"))
     return mi.select(F.get(names, F.col("pos")).alias("feature"), "mutual_information",
                      F.row_number().over(w).alias("rank"))

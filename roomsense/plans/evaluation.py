@@ -129,7 +129,7 @@ def paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paired t-test of test-score differences for every two models sharing samples.
 
     Scores are pivoted to one row per sample with a column per model (models
-    are few), and every pair's n, sum d and sum d^2 come from one aggregate,
+    are few), and every pair's count, mean and variance come from one aggregate,
     so no pairs of rows are ever joined.
     """
     s = read_table(spark, base_dir, "heldout_scores")
@@ -139,17 +139,14 @@ def paired_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
     if len(models) < 2:
         return spark.createDataFrame([], "model_a string, model_b string, n bigint, mean_difference double, "
                                          "t double, p double")
-    wide = first.groupBy("sample_id").pivot("model", models).agg(F.first("score"))
-    aggs, names = [], []
+    wide = first.groupBy("sample_id").pivot("model", models).agg(F.first("score")).toDF("sample_id", *(f"m{i}" for i in range(len(models))))
+    stats = []
     for i, a in enumerate(models):
-        for j in range(i + 1, len(models)):
-            b = models[j]
-            d = F.col(f"`{a}`") - F.col(f"`{b}`")
-            aggs += [F.count(d).alias(f"n_{i}_{j}"), F.sum(d).alias(f"s_{i}_{j}"), F.sum(d * d).alias(f"q_{i}_{j}")]
-            names.append((i, j, a, b))
-    agg = wide.agg(*aggs)
-    rows = ", ".join(f"'{a}', '{b}', n_{i}_{j}, s_{i}_{j}, q_{i}_{j}" for i, j, a, b in names)
-    pairs = agg.selectExpr(f"stack({len(names)}, {rows}) as (model_a, model_b, n, _sd, _sdd)").where("n > 0")
+        for j, b in enumerate(models[i + 1:], i + 1):
+            d = F.col(f"m{i}") - F.col(f"m{j}")
+            stats.append(F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.count(d).alias("n"),
+                                  F.avg(d).alias("mean_difference"), F.var_samp(d).alias("variance")))
+    pairs = wide.agg(F.array(*stats).alias("pairs")).select(F.inline("pairs")).where("n > 0")
     return ev.paired_t(pairs)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roomsense.models.distributed import fit_network, predict
 from roomsense.operators import scaling, series, splits
-from roomsense.operators.ranking import hash_rank
 from roomsense.plans import history
 from roomsense.sources.history import MEASURES
 from roomsense.sources.sinks import write_table
@@ -22,25 +21,23 @@ HUMIDITY_NET = [("dense", 64, "relu"), ("dense", 32, "relu"), ("dense", 1, "line
 HUMIDITY_INPUTS = ["device_temperature", "climate_temperature", "temp_difference", "climate_humidity"]
 
 
-def humidity_model(spark: SparkSession, base_dir: str, holdout: float = 0.2):
-    """Fit the humidity network on 4/5 of the complete rows; returns (cleaned rows, net, stats, held-out rows)."""
+def humidity_model(spark: SparkSession, base_dir: str):
+    """Fit the humidity network on the complete rows; returns (cleaned rows, net, stats)."""
     cleaned = history.device_history_clean(spark, base_dir).withColumn(
         "temp_difference", F.col("climate_temperature") - F.col("device_temperature"))
-    complete = history.complete(cleaned)
-    ranked = hash_rank(complete, SEED, ROW_KEY, name="_r", with_total="_n")
-    part = ranked.withColumn("_hold", F.col("_r") <= F.floor(F.col("_n") * holdout)).drop("_r", "_n").persist()
-    train = part.where(~F.col("_hold"))
+    train = history.complete(cleaned).persist()
     stats = scaling.fit_standard(train, HUMIDITY_INPUTS + ["device_humidity"])
-    scaled = scaling.apply_standard(part, stats, HUMIDITY_INPUTS + ["device_humidity"])
-    rows = scaled.select(*ROW_KEY, "_hold", F.array(*HUMIDITY_INPUTS).alias("x"), F.col("device_humidity").alias("y"))
-    net = fit_network(spark, rows.where(~F.col("_hold")), "x", "y", HUMIDITY_NET, "mse", epochs=10, lr=0.003,
+    scaled = scaling.apply_standard(train, stats, HUMIDITY_INPUTS + ["device_humidity"])
+    rows = scaled.select(*ROW_KEY, F.array(*HUMIDITY_INPUTS).alias("x"), F.col("device_humidity").alias("y"))
+    net = fit_network(spark, rows, "x", "y", HUMIDITY_NET, "mse", epochs=10, lr=0.003,
                       batch=32, seed=SEED, key_cols=ROW_KEY, local_epochs=5)
-    return cleaned, net, stats, part
+    train.unpersist()
+    return cleaned, net, stats
 
 
 def humidity_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Device humidity as a fraction: known values / 100, missing ones predicted from the other measures."""
-    cleaned, net, stats, _ = humidity_model(spark, base_dir)
+    cleaned, net, stats = humidity_model(spark, base_dir)
     st = scaling.stats_dict(stats)
     inputs_ok = (F.col("device_temperature").isNotNull() & F.col("climate_temperature").isNotNull()
                  & F.col("climate_humidity").isNotNull())

@@ -26,17 +26,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", header: bool = True,
-                      one_file_per_partition: bool = False) -> None:
+                      one_file_per_partition: bool = False, order: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df``.
 
     ``one_file_per_partition`` clusters rows by the partition columns first, so
     each partition directory receives exactly one file (used for per-device CSV
-    exports; partitions there are one device-month, which is small).
+    exports; partitions there are one device-month, which is small).  ``order``
+    sorts the rows inside each file.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.repartition(*by) if one_file_per_partition else df
-    w = out.write.mode("overwrite").partitionBy(*by).format(fmt)
+    out = out.sortWithinPartitions(*by, *order) if order else out
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt)
     if fmt == "csv":
         w = w.option("header", header)
     w.save(path)

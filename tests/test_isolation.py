@@ -45,7 +45,7 @@ def test_far_points_score_highest(spark, points, trees, sample_size):
     n_normal, df = points
     forest = isolation.fit_isolation_forest(spark, df, "x", ["id"], trees, sample_size, 7)
     assert len(forest) == trees
-    assert all(1 <= n <= sample_size for _, n in forest)
+    assert all(n == min(sample_size, df.count()) for _, n in forest)
     scores = {r["id"]: r["score"] for r in isolation.score_isolation(spark, df, "x", forest).collect()}
     assert len(scores) == df.count()
     assert all(0.0 < s < 1.0 for s in scores.values())
