@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 from itertools import chain, islice
 from unicodedata import is_normalized
@@ -32,7 +33,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Pieces packed together on average. Larger groups leave fewer sequences part-filled.
 GROUP_PIECES = 16_384
-_CACHED_WORDS = 1_000_000
+#: Words, and parts of words, whose ids a worker remembers.
+_CACHED_WORDS, _CACHED_PARTS = 400_000, 600_000
 
 
 def _byte_signs() -> dict[int, int]:
@@ -65,10 +67,11 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
+        self.parts: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self._forget_words()
 
-    def forget(self) -> None:
-        self.words, self.parts = _Numbered(), {}
+    def _forget_words(self) -> None:
+        self.words = _Numbered()
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
     def _split(self, word: bytes) -> list[str]:
@@ -86,20 +89,23 @@ class WordTokenizer:
         known = len(self.starts) - 1
         words = list(islice(self.words, known, None))
         split = [self._split(word) for word in words]
+        if len(self.parts) > _CACHED_PARTS:
+            self.parts.clear()
         for part in {part for parts in split for part in parts} - self.parts.keys():
-            self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_SIGNS))]
+            signs = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
         for i, parts in enumerate(split):
             if not parts:
                 whole = words[i].decode()
-                self.parts[whole] = self.tokenizer.encode(whole, add_special_tokens=False).ids
+                self.parts[whole] = array("I", self.tokenizer.encode(whole, add_special_tokens=False).ids).tobytes()
                 split[i] = [whole]
-        found = [[i for part in parts for i in self.parts[part]] for parts in split]
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        found = [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) // 4 for x in found], dtype=np.int64)))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), np.uint32)))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.words) > _CACHED_WORDS:
-            self.forget()
+            self._forget_words()
         words = [(text or "").encode().split() for text in texts]
         numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64)
         if len(self.words) >= len(self.starts):
