@@ -97,7 +97,7 @@ def fit_isolation_forest(spark: SparkSession, df: DataFrame, x_col: str, key_col
     p = min(1.0, (sample_size + 8 * sample_size**0.5 + 16) / max(n, 1))
     # A row-level pool of about four times the rows all trees need is kept first, so only the pool
     # is expanded per tree; within it a row joins a tree with chance p / pool, i.e. p overall.
-    pool = min(1.0, 4.0 * trees * p)
+    pool = min(1.0, max(p, 4.0 * trees * sample_size / max(n, 1)))
     keys = [F.col(k) for k in key_cols]
 
     def unit(*salt):
