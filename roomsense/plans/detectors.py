@@ -155,7 +155,7 @@ def knn_classifier(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 def approx_knn_classifier(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     train, test = _knn_inputs(spark, base_dir)
-    return knn.knn_lsh(spark, train, test, "features", "is_anomaly", history.ROW_KEY, k)
+    return knn.knn_vote(spark, train, test, "features", "is_anomaly", history.ROW_KEY, k, approximate=1)
 
 
 # ---------------------------------------------------------------- models on the prepared table
