@@ -15,10 +15,9 @@ from roomsense.streaming import capture, enrichment, monitor, quarantine, window
 
 def run_capture_stream(spark: SparkSession, messages: DataFrame, responses: DataFrame, sites: DataFrame,
                        root: str) -> DataFrame:
-    climate = hourly_climate_mean(climate_samples(responses), sites)
-    q = capture.start_capture(messages, sites, climate, root, f"{root}/_checkpoint")
+    q = capture.start_capture(messages, sites, root, f"{root}/_checkpoint")
     q.awaitTermination()
-    return capture.stored_hourly(spark, root)
+    return capture.stored_hourly(spark, root, hourly_climate_mean(climate_samples(responses), sites))
 
 
 def run_quarantine_stream(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:

@@ -6,12 +6,13 @@ Per micro-batch:
 2. valid readings go to the readings store, partitioned by UTC day and batch;
 3. every (site, device, hour) touched by the batch is recomputed from all
    stored readings of its day, de-duplicated by ``seq`` (so a seq replayed in a
-   later batch counts once and a late row updates its old hour), joined to the
-   hour's climate mean and written to the hourly log under this batch id.
+   later batch counts once and a late row updates its old hour) and written to
+   the hourly log under this batch id.
 
-The stored table is the hourly log resolved to each key's latest batch.
-Climate comes from a table of responses; ``refresh_climate`` rewrites the
-climate of stored hours when new samples arrive.
+The stored table is the hourly log resolved to each key's latest batch.  The
+log holds no climate: it is joined when the table is read, so samples that
+arrive late reach hours written long before, and no writer competes with the
+stream.
 """
 
 from __future__ import annotations
@@ -22,21 +23,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.functions.numeric import rounded_mean_from_units, to_units
 from roomsense.functions.time import local_hour_start
+from roomsense.operators.hourly import hourly_with_climate
 from roomsense.sources.messages import classify_messages, one_per_seq
 from roomsense.sources.sites import with_site_offset
 from roomsense.streaming import store
 
 READINGS_SCHEMA = ("seq bigint, site string, device string, received_at timestamp, hour_start timestamp, "
                    "_t bigint, _h bigint, day date")
-HOURLY_COLUMNS = ["site", "device", "hour_start", "device_temperature", "device_humidity",
-                  "climate_temperature", "climate_humidity", "n_readings"]
+HOURLY_SCHEMA = ("site string, device string, hour_start timestamp, device_temperature double, "
+                 "device_humidity double, n_readings bigint")
 
 
 def _paths(root: str) -> dict[str, str]:
     return {"quarantine": f"{root}/quarantine", "readings": f"{root}/readings", "hourly": f"{root}/hourly"}
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame, climate_hours: DataFrame) -> None:
+def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame) -> None:
     spark = batch.sparkSession
     p = _paths(root)
     classified = classify_messages(store.spread(batch)).persist()
@@ -52,46 +54,42 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame,
     store.write_batch(valid, p["readings"], batch_id, ["day"])
     written = store.read_batch(spark, p["readings"], batch_id)
     touched = written.select("site", "device", "hour_start", "day").distinct()
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    days = touched.groupBy("day").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).collect()
     if days:
+        # the span of hours lets the scan skip files of the same days that other batches wrote
+        span = F.col("hour_start").between(min(r["first"] for r in days), max(r["last"] for r in days))
         readings = (spark.read.parquet(p["readings"])
-                    .where(F.col("day").isin(days) & (F.col("batch") <= batch_id)))
+                    .where(F.col("day").isin([r["day"] for r in days]) & (F.col("batch") <= batch_id) & span))
         once = one_per_seq(readings.drop("batch"))
         recomputed = (once.join(touched.drop("day"), ["site", "device", "hour_start"], "left_semi")
                       .groupBy("site", "device", "hour_start")
                       .agg(F.sum("_t").alias("_st"), F.sum("_h").alias("_sh"), F.count(F.lit(1)).alias("n_readings")))
-        hourly = (recomputed.select(
+        hourly = recomputed.select(
             "site", "device", "hour_start",
             rounded_mean_from_units(F.col("_st"), F.col("n_readings"), 2).alias("device_temperature"),
             rounded_mean_from_units(F.col("_sh"), F.col("n_readings"), 2).alias("device_humidity"),
             "n_readings")
-            .join(climate_hours.select("site", "hour_start", "climate_temperature", "climate_humidity"),
-                  ["site", "hour_start"], "left")
-            .select(*HOURLY_COLUMNS))
         store.write_batch(hourly, p["hourly"], batch_id)
     classified.unpersist()
 
 
-def start_capture(messages: DataFrame, sites: DataFrame, climate_hours: DataFrame, root: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_capture(messages: DataFrame, sites: DataFrame, root: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
     """Start the capture stream; ``messages`` is a streaming DataFrame of raw envelopes."""
     sites_c = sites.cache()
-    climate_c = climate_hours.cache()
 
     def run(batch, batch_id):
-        process_batch(batch, batch_id, root, sites_c, climate_c)
+        process_batch(batch, batch_id, root, sites_c)
 
     w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def stored_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly table: each (site, device, hour) from its latest batch."""
-    log = store.read_batches(spark, _paths(root)["hourly"], ", ".join(
-        ["site string", "device string", "hour_start timestamp", "device_temperature double",
-         "device_humidity double", "climate_temperature double", "climate_humidity double", "n_readings bigint"]))
-    return store.latest_per_key(log, ["site", "device", "hour_start"]).select(*HOURLY_COLUMNS)
+def stored_hourly(spark: SparkSession, root: str, climate_hours: DataFrame) -> DataFrame:
+    """The hourly table: each (site, device, hour) from its latest batch, with the climate known by now."""
+    log = store.read_batches(spark, _paths(root)["hourly"], HOURLY_SCHEMA)
+    return hourly_with_climate(store.latest_per_key(log, ["site", "device", "hour_start"]), climate_hours)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -99,17 +97,3 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     q = store.read_batches(spark, _paths(root)["quarantine"],
                            "seq bigint, site string, device string, received_at timestamp, reason string")
     return store.earliest_per_key(q, ["seq"]).select("seq", "site", "device", "received_at", "reason")
-
-
-def refresh_climate(spark: SparkSession, root: str, climate_hours: DataFrame, batch_id: int) -> None:
-    """Re-attach current climate means to every stored hour whose climate changed."""
-    current = stored_hourly(spark, root)
-    fresh = current.drop("climate_temperature", "climate_humidity").join(
-        climate_hours.select("site", "hour_start", "climate_temperature", "climate_humidity"),
-        ["site", "hour_start"], "left")
-    changed = fresh.join(current.select("site", "device", "hour_start",
-                                        F.col("climate_temperature").alias("_ot"),
-                                        F.col("climate_humidity").alias("_oh")), ["site", "device", "hour_start"])
-    changed = changed.where(~F.col("climate_temperature").eqNullSafe(F.col("_ot"))
-                            | ~F.col("climate_humidity").eqNullSafe(F.col("_oh")))
-    store.write_batch(changed.select(*HOURLY_COLUMNS), _paths(root)["hourly"], batch_id)

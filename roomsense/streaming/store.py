@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     parts = ["batch", *(extra_partitions or [])]
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").partitionBy(*parts).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 def spread(batch: DataFrame) -> DataFrame:

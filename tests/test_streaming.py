@@ -64,18 +64,32 @@ def test_capture_stream_restart_and_replay(spark):
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
     _land(msgs.where("seq < 30"), landing, "a")
-    q = capture.start_capture(_stream(spark, landing), sites, climate, root + "/out", root + "/ckpt")
+    q = capture.start_capture(_stream(spark, landing), sites, root + "/out", root + "/ckpt")
     q.awaitTermination()
     # more files arrive, including a replay of already-processed seqs, then the job restarts
     _land(msgs.where("seq >= 30"), landing, "b")
     _land(msgs.where("seq < 10"), landing, "c")
-    q = capture.start_capture(_stream(spark, landing), sites, climate, root + "/out", root + "/ckpt")
+    q = capture.start_capture(_stream(spark, landing), sites, root + "/out", root + "/ckpt")
     q.awaitTermination()
-    got = capture.stored_hourly(spark, root + "/out")
+    got = capture.stored_hourly(spark, root + "/out", climate)
     assert _same(got, expected)
     # replaying the last micro-batch writes the same partition again and changes nothing
-    capture.process_batch(msgs.where("seq < 10"), 2, root + "/out", sites, climate)
-    assert _same(capture.stored_hourly(spark, root + "/out"), expected)
+    capture.process_batch(msgs.where("seq < 10"), 2, root + "/out", sites)
+    assert _same(capture.stored_hourly(spark, root + "/out", climate), expected)
+
+
+def test_late_climate_reaches_stored_hours(spark):
+    msgs, sites, responses = _messages(spark), _sites(spark), _responses(spark)
+    root = tempfile.mkdtemp(prefix="climate-")
+    capture.process_batch(msgs.where("seq < 30"), 0, root, sites)
+    early, late = (hourly_climate_mean(climate_samples(r), sites) for r in (responses.where("response_id < 2"), responses))
+    device_hours = hourly_device_mean(valid_readings(msgs.where("seq < 30")), sites)
+    assert _same(capture.stored_hourly(spark, root, early), hourly_with_climate(device_hours, early))
+    assert _same(capture.stored_hourly(spark, root, late), hourly_with_climate(device_hours, late))
+    assert not _same(capture.stored_hourly(spark, root, early), capture.stored_hourly(spark, root, late))
+    # a batch that comes after the samples keeps every hour and its climate
+    capture.process_batch(msgs.where("seq >= 30"), 1, root, sites)
+    assert _same(capture.stored_hourly(spark, root, late), hourly_with_climate(hourly_device_mean(valid_readings(msgs), sites), late))
 
 
 def test_quarantine_stream_exactly_once(spark):
