@@ -41,6 +41,11 @@ def device_history_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_history(_parsed(spark, base_dir))
 
 
+def write_clean_history(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store the cleaned series as Parquet in ``out_dir``, which must not exist yet."""
+    device_history_clean(spark, base_dir).write.parquet(out_dir)
+
+
 def duplicate_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and repeated hours per stored file."""
     return cleaning.duplicate_counts(_parsed(spark, base_dir), ["site", "file_name"], "hour_start")
@@ -155,6 +160,16 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return minmax_fit_apply(spark, base_dir)[0]
 
 
+def write_minmax_scale(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store scaled rows in ``<out_dir>/rows`` and the fitted range of each measure in ``<out_dir>/ranges``.
+
+    Neither folder may exist yet.  The ranges scale later rows alike and turn scaled values back.
+    """
+    rows, ranges = minmax_fit_apply(spark, base_dir)
+    rows.write.parquet(f"{out_dir}/rows")
+    ranges.write.parquet(f"{out_dir}/ranges")
+
+
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = complete_rows(spark, base_dir)
     stats = scaling.fit_standard(rows, MEASURES)
