@@ -6,8 +6,10 @@ is named by the names of its halves.  Names are hashes, so equal runs get equal
 names in every task and no doubling step needs a shuffle.  The suffixes that
 begin with one run form an interval of the suffix array with that common
 prefix.  One grouping over the corpus finds the first suffix of each interval,
-and the later copies of its run go; overlapping copies make up the maximal
-repeated runs.
+and the later copies of its run go.  The runs looked up are the shortest long
+enough ones that start at a line and that end at a line: the former reach the
+first line of every maximal repeated run, the latter its last one, and together
+they leave no line of it out.
 """
 
 from __future__ import annotations
@@ -32,46 +34,59 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_spans(data, offsets, line_bytes)
 
 
-def run_names(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Name of the run of ``lengths[i]`` lines from line ``i`` on, by prefix doubling.
+def run_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Name of each run of ``lengths[i]`` lines from line ``starts[i]`` on, by prefix doubling.
 
     Each level joins the names of two neighbouring runs of the level below.  A
     run of any length is covered by two runs of the longest power of two in it.
     """
-    out, span = np.zeros(len(names), np.uint64), 1
-    while len(names):
+    out, span = np.zeros(len(starts), np.uint64), 1
+    while len(starts):
         at = np.flatnonzero((lengths >= span) & (lengths < 2 * span))
-        out[at] = mixed(mixed(names[at]) ^ names[at + lengths[at] - span], 1) + lengths[at].astype(np.uint64)
-        if 2 * span > lengths.max(initial=0):
+        out[at] = mixed(mixed(names[starts[at]]) ^ names[starts[at] + lengths[at] - span], 1) + lengths[at].astype(np.uint64)
+        if 2 * span > lengths.max():
             break
         names = np.append(mixed(mixed(names[:-span], 2) ^ names[span:], 3), np.zeros(span, np.uint64))
         span *= 2
     return out
 
 
-def line_run_starts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """For each line, the shortest run from it on that has ``least_words`` words: its 128-bit name and place.
+def shortest_runs(before: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and number of lines of the shortest runs with ``least_words`` words from each line on and up to each line.
 
-    Lines without such a run before the document's end have no row.  Empty
-    lines are no lines.
+    ``before`` counts the words before each line and in all, ``first`` is the
+    index of each document's first line (one entry more than documents).  No
+    run leaves its document, and none is given twice.
     """
+    lines, rows = np.arange(len(before) - 1), np.diff(first)
+    last = np.searchsorted(before, before[:-1] + least_words) - 1
+    onward = last < np.repeat(first[1:], rows)
+    start = np.searchsorted(before, before[1:] - least_words, side="right") - 1
+    upward = (start >= np.repeat(first[:-1], rows)) & (last[start] != lines)
+    starts = np.concatenate((lines[onward], start[upward]))
+    return starts, np.concatenate((last[onward], lines[upward])) - starts + 1
 
-    def starts(batches):
+
+def line_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """For each line, the shortest runs from it on and up to it that have ``least_words`` words: their 128-bit names and places.
+
+    Lines without such runs inside the document have no row.  Empty lines are
+    no lines.
+    """
+
+    def runs(batches):
         for batch in bounded_batches(batches, "text"):
             data, offsets = utf8(batch["text"])
             start, end, first = _lines(data, offsets)
             word_start = word_spans(data, offsets, spaced_words())[0]
-            before = np.searchsorted(word_start, np.append(start, len(data)))
-            last = np.searchsorted(before, before[:-1] + least_words) - 1
-            rows = np.diff(first)
-            fits = last < np.repeat(first[1:], rows)
-            lengths = np.where(fits, last - np.arange(len(start)) + 1, 0)
-            names = [run_names(RangeHashes(data, salt=salt).of(start, end), lengths)[fits].view(np.int64) for salt in (0, 1)]
+            starts, lengths = shortest_runs(np.searchsorted(word_start, np.append(start, len(data))), first, least_words)
+            names = [run_names(RangeHashes(data, salt=salt).of(start, end), starts, lengths).view(np.int64) for salt in (0, 1)]
+            doc = np.searchsorted(first, starts, side="right") - 1
             yield pa.record_batch({
-                "name": names[0], "name_2": names[1], "doc_id": np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), rows)[fits],
-                "line": (np.arange(len(start)) - np.repeat(first[:-1], rows))[fits], "length": lengths[fits].astype(np.int64)})
+                "name": names[0], "name_2": names[1], "doc_id": batch["doc_id"].take(pa.array(doc)),
+                "line": starts - first[doc], "length": lengths})
 
-    return docs.select("doc_id", "text").mapInArrow(starts, "name long, name_2 long, doc_id long, line long, length long")
+    return docs.select("doc_id", "text").mapInArrow(runs, "name long, name_2 long, doc_id long, line long, length long")
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -83,7 +98,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     Null texts stay null, all other columns stay as they are, and ``docs``
     must not have the two new columns yet.
     """
-    runs = stage(line_run_starts(docs, least_words), "line-runs")
+    runs = stage(line_runs(docs, least_words), "line-runs")
     name = ["name", "name_2"]
     repeated = runs.groupBy(name).agg(F.min(F.struct("doc_id", "line")).alias("origin"), F.count("*").alias("n")).where("n > 1")
     copies = (runs.join(repeated, name).where(F.struct("doc_id", "line") != F.col("origin"))

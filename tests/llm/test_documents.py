@@ -82,6 +82,19 @@ def test_later_line_runs_go(make_docs):
     assert without_repeated_lines(make_docs(texts).where("false")).count() == 0
 
 
+def test_runs_of_uneven_lines_go_to_their_last_line(make_docs):
+    def lines(name, *sizes):
+        return [" ".join(f"{name}{i}x{j}" for j in range(n)) for i, n in enumerate(sizes)]
+
+    runs = [lines("a", 60, 20, 20), lines("b", 20, 20, 60), lines("c", 5, 30, 70, 1, 48), lines("d", 20, 20, 9)]
+    texts = ["\n".join(["before", *run, "after"]) for run in runs] + ["\n".join(["new", *run, "end"]) for run in runs]
+    texts.append("\n".join([*runs[0][1:], *runs[2][2:4]]))
+    rows = {r.doc_id: r for r in without_repeated_lines(make_docs(texts)).collect()}
+    assert [rows[i].text for i in range(4)] == texts[:4]
+    assert [rows[i].text for i in range(4, 9)] == ["new\nend"] * 3 + [texts[7], "\n".join(runs[0][1:]) + "\n"]
+    assert [rows[i].n_removed for i in range(4, 9)] == [3, 3, 5, 0, 2]
+
+
 def test_licenses_in_long_and_repeated_text(make_docs, prose):
     mit = TEMPLATES["MIT"].replace("software", "Software,")
     texts = [None, "", prose(1, 3000) + " " + mit + prose(2, 200), "the license of software", "Released under the MIT License.\n" * 3, mit + mit, TEMPLATES["BSD-3-Clause"]]
