@@ -22,6 +22,8 @@ from roomsense.sources.sinks import stage
 LEAST_COSINE = 0.93
 #: Vectors drawn as pivots, at most.
 PIVOTS = 128
+#: Pivots are less alike than this.  Near copies would rank pivots among themselves almost at random.
+PIVOT_COSINE = 0.8
 #: Nearest pivots kept of each vector, and how many of them two vectors must share to be compared.
 NEAREST, SHARED = 6, 2
 #: Members of one list that are compared in one task; longer lists are cut into such blocks.
@@ -41,12 +43,21 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.int64), vectors
 
 
+def apart(vectors: list[np.ndarray], count: int) -> np.ndarray:
+    """The first ``count`` of the unit vectors that are not close to one taken before."""
+    taken = np.empty((0, len(vectors[0]) if vectors else 1))
+    for v in vectors:
+        if len(taken) < count and (taken @ v < PIVOT_COSINE).all():
+            taken = np.vstack((taken, v))
+    return taken
+
+
 def draw_pivots(embeddings: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """The ``count`` valid vectors whose ids hash lowest, out of four times as many rows."""
+    """At most ``count`` valid vectors that lie apart, those whose ids hash lowest, out of four times as many rows."""
     rows = embeddings.where("embedding is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * count).select("embedding").toArrow()
     vectors = unit_vectors(rows["embedding"].combine_chunks())[1] if rows.num_rows else []
     width = max((len(v) for v in vectors), default=0)
-    return np.array([v for v in vectors if len(v) == width][:count]).reshape(-1, width or 1)
+    return apart([v for v in vectors if len(v) == width], count)
 
 
 def pivot_lists(embeddings: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -91,7 +102,7 @@ def _compared(pivot_count: int, least_cosine: float):
         shares = np.zeros((len(group), pivot_count), np.float32)
         np.put_along_axis(shares, near, 1, axis=1)
         first, second = (np.flatnonzero(group["block"] == side) for side in (low, high))
-        found = (x[first] @ x[second].T >= least_cosine) & (shares[first] @ shares[second].T >= SHARED)
+        found = (x[first] @ x[second].T >= least_cosine) & (shares[first] @ shares[second].T >= min(SHARED, near.shape[1]))
         i, j = np.nonzero(found)
         a, b = first[i], second[j]
         keep = a < b if low == high else np.full(len(a), True)

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from roomsense.llm.components import connected_components
@@ -71,3 +72,15 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
         assert all(r.n_links <= counts[r.vec_id] for r in found) and len(found) == 247
         assert {r.vec_id: r.component_id for r in found} == components(247, links)
     assert near_duplicate_vectors(table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("share", [3, 1])
+def test_links_inside_a_large_group_of_near_copies(spark, share):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2400, 64))
+    x[::share] = x[0] / np.linalg.norm(x[0]) + 0.03 * rng.normal(size=(len(x[::share]), 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert expected > 100_000
+    assert near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0] >= 0.99 * expected
