@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.llm.components import connected_components
@@ -20,7 +20,7 @@ from roomsense.llm.tables import read_table
 from roomsense.sources.sinks import stage
 
 LEAST_COSINE = 0.93
-#: Vectors drawn as pivots, at most.
+#: Vectors of one length drawn as pivots, at most.
 PIVOTS = 128
 #: Pivots are less alike than this.  Near copies would rank pivots among themselves almost at random.
 PIVOT_COSINE = 0.8
@@ -45,39 +45,46 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def apart(vectors: list[np.ndarray], count: int) -> np.ndarray:
     """The first ``count`` of the unit vectors that are not close to one taken before."""
-    taken = np.empty((0, len(vectors[0]) if vectors else 1))
+    taken = np.empty((0, len(vectors[0])))
     for v in vectors:
         if len(taken) < count and (taken @ v < PIVOT_COSINE).all():
             taken = np.vstack((taken, v))
     return taken
 
 
-def draw_pivots(embeddings: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """At most ``count`` valid vectors that lie apart, those whose ids hash lowest, out of four times as many rows."""
-    rows = embeddings.where("embedding is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * count).select("embedding").toArrow()
-    vectors = unit_vectors(rows["embedding"].combine_chunks())[1] if rows.num_rows else []
-    width = max((len(v) for v in vectors), default=0)
-    return apart([v for v in vectors if len(v) == width], count)
+def draw_pivots(embeddings: DataFrame, count: int = PIVOTS) -> dict[int, np.ndarray]:
+    """For each vector length, at most ``count`` valid vectors that lie apart.
+
+    They are those whose ids hash lowest, out of four times as many rows.
+    """
+    valid = F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.exists("embedding", lambda x: x != 0)
+    by_hash = Window.partitionBy("width").orderBy("hash", "vec_id")
+    rows = (embeddings.where(valid).select("vec_id", "embedding", F.size("embedding").alias("width"), F.xxhash64("vec_id").alias("hash"))
+            .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= 4 * count).orderBy("width", "place").select("embedding").toArrow())
+    by_width: dict[int, list[np.ndarray]] = {}
+    for v in unit_vectors(rows["embedding"].combine_chunks())[1] if rows.num_rows else []:
+        by_width.setdefault(len(v), []).append(v)
+    return {width: apart(vectors, count) for width, vectors in by_width.items()}
 
 
-def pivot_lists(embeddings: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Inverted lists: each vector once for each of its nearest pivots, with all of them."""
+def pivot_lists(embeddings: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Inverted lists: each vector once for each of its nearest pivots of the same length, with all of them."""
 
     def entries(batches):
         for batch in batches:
             rows, vectors = unit_vectors(batch["embedding"])
-            fits = [i for i, v in enumerate(vectors) if len(v) == pivots.shape[1]]
-            if not fits:
-                continue
-            x, taken = np.array([vectors[i] for i in fits]), batch.take(pa.array(rows[fits]))
-            nearest = np.argsort(-(x @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
-            at = pa.array(np.repeat(np.arange(len(fits)), nearest.shape[1]))
-            yield pa.record_batch([taken["vec_id"].take(at), taken["label"].cast(pa.int64()).take(at), pa.array(nearest.ravel()),
-                                   pa.array(list(nearest), pa.list_(pa.int64())).take(at), pa.array(list(x), pa.list_(pa.float64())).take(at)],
-                                  ["vec_id", "label", "pivot", "nearest", "unit"])
+            widths = np.array([len(v) for v in vectors], np.int64)
+            for width in np.unique(widths).tolist():
+                fits = np.flatnonzero(widths == width)
+                x, taken = np.array([vectors[i] for i in fits]), batch.take(pa.array(rows[fits]))
+                nearest = np.argsort(-(x @ pivots[width].T), axis=1, kind="stable")[:, :NEAREST]
+                at = pa.array(np.repeat(np.arange(len(fits)), nearest.shape[1]))
+                yield pa.record_batch([taken["vec_id"].take(at), taken["label"].cast(pa.int64()).take(at), pa.array(np.full(len(at), width)), pa.array(nearest.ravel()),
+                                       pa.array(list(nearest), pa.list_(pa.int64())).take(at), pa.array(list(x), pa.list_(pa.float64())).take(at)],
+                                      ["vec_id", "label", "width", "pivot", "nearest", "unit"])
 
     return embeddings.where("label is not null").select("vec_id", "label", "embedding").mapInArrow(
-        entries, "vec_id long, label long, pivot long, nearest array<long>, unit array<double>")
+        entries, "vec_id long, label long, width long, pivot long, nearest array<long>, unit array<double>")
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -121,19 +128,18 @@ def _compared(pivot_count: int, least_cosine: float):
 def near_duplicate_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE, pivot_count: int = PIVOTS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
 
-    Vectors of one label are linked when their cosine, in double precision, is
-    ``least_cosine`` or more.  Vectors that are null, zero or not finite, or of
-    another length than the pivots, and those without a label, are linked with
-    nothing.  ``vec_id`` must be distinct; other columns are not read.
+    Vectors of one label and length are linked when their cosine, in double
+    precision, is ``least_cosine`` or more.  Vectors that are null, zero or not
+    finite, and those without a label, are linked with nothing.  ``vec_id`` must be distinct; other columns are not read.
     """
     pivots = draw_pivots(embeddings, pivot_count)
     lists = stage(pivot_lists(embeddings, pivots), "pivot-lists")
-    sizes = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = lists.groupBy("label", "width", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (lists.join(sizes, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", other)
+    blocks = (lists.join(sizes, ["label", "width", "pivot"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", other)
               .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    links = stage(blocks.groupBy("label", "pivot", "low", "high").applyInPandas(
-        _compared(len(pivots), least_cosine), "vec_id long, root long, links long"), "vector-links")
+    links = stage(blocks.groupBy("label", "width", "pivot", "low", "high").applyInPandas(
+        _compared(pivot_count, least_cosine), "vec_id long, root long, links long"), "vector-links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return (embeddings.select("vec_id").join(counts, "vec_id", "left").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")

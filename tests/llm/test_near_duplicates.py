@@ -84,3 +84,12 @@ def test_links_inside_a_large_group_of_near_copies(spark, share):
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
     assert expected > 100_000
     assert near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0] >= 0.99 * expected
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=n) for n in [16] * 40 + [24] * 30 + [99]]
+    rows = [(2 * i + copy, (v * (1 + copy)).tolist(), 0) for i, v in enumerate(vectors) for copy in range(2 if len(v) < 99 else 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {i: (1, i - i % 2) for i in range(140)} | {140: (0, 140)}
