@@ -104,34 +104,48 @@ def patience_alignment(text: list, template: list) -> list[tuple[int, int]]:
 
 
 def _places(text: np.ndarray, template: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Stretches of the text that hold every alignment of the wanted coverage.
+    """Parts of the text that hold every alignment of the wanted coverage.
 
     Such an alignment misses few template words, so it contains one of any
-    larger number of them; the rarest are looked up.
+    larger number of them; the rarest are looked up, first among those that the
+    template has once.  Where such a word comes again nearby, as in copies that
+    follow each other, each of its places has a part of its own, which reaches
+    to the places before and after it: there the word can anchor its copy.
     """
-    words, at = np.unique(template, return_inverse=True)
+    words, at, times = np.unique(template, return_inverse=True, return_counts=True)
     slot = np.minimum(np.searchsorted(words, text), len(words) - 1)
     inside = np.flatnonzero(words[slot] == text)
     counts = np.bincount(slot[inside], minlength=len(words))
     rare = np.zeros(len(words), bool)
-    rare[at[np.argsort(counts[at], kind="stable")[:int((1 - least) * len(template)) + 1]]] = True
+    rare[at[np.lexsort((counts[at], times[at] > 1))[:int((1 - least) * len(template)) + 1]]] = True
+    hits = inside[rare[slot[inside]]]
     reach, stretches = int(len(template) * 1.25) + 1, []
-    for i in inside[rare[slot[inside]]].tolist():
+    for i in hits.tolist():
         if stretches and i - reach <= stretches[-1][1]:
             if i + reach - stretches[-1][0] <= 4 * reach:
                 stretches[-1] = (stretches[-1][0], i + reach)
                 continue
         stretches.append((max(0, i - reach), i + reach))
-    return stretches
+    parts = set()
+    for a, b in stretches:
+        near = hits[np.searchsorted(hits, a):np.searchsorted(hits, b)]
+        for word in np.unique(slot[near]):
+            edges = [a - 1, *near[slot[near] == word].tolist(), b] if times[word] == 1 else [a - 1, a, b]
+            parts.update((before + 1, after) for before, after in zip(edges, edges[2:], strict=False))
+    return sorted(parts)
 
 
-def _apart(matches: list[tuple], templates: dict[str, np.ndarray]) -> list[tuple]:
-    """Of matches on overlapping words, the one with most aligned words."""
+def _apart(matches: list[tuple]) -> list[tuple]:
+    """Of matches on overlapping words, the one with most aligned words; of those left, the best of each licence."""
     kept: list[tuple] = []
-    for match in sorted(matches, key=lambda m: (-m[1] * len(templates[m[0]]), m[3] - m[2], m[0])):
-        if all(match[3] < other[2] or other[3] < match[2] for other in kept):
-            kept.append(match)
-    return kept
+    for match in sorted(set(matches), key=lambda m: (-m[0], -m[2], m[4] - m[3], m[1], m[3])):
+        i = bisect_left(kept, match[3], key=lambda m: m[4])
+        if i == len(kept) or match[4] < kept[i][3]:
+            kept.insert(i, match)
+    best: dict[str, tuple] = {}
+    for _, *match in sorted(kept, key=lambda m: (-m[2], m[3])):
+        best.setdefault(match[0], tuple(match))
+    return list(best.values())
 
 
 def license_matches(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
@@ -159,14 +173,11 @@ def license_matches(docs: DataFrame, templates: dict[str, str] | None = None, le
             names = list(named)
             for doc, k in zip(*np.nonzero(present @ weights >= least - 1e-9), strict=True):
                 text, template = words[first[doc]:first[doc + 1]], named[names[k]]
-                best = (0.0, 0, 0)
                 for a, b in _places(text, template, least):
                     pairs = patience_alignment(text[a:b].tolist(), template.tolist())
-                    if pairs and len(pairs) / len(template) > best[0]:
-                        best = (len(pairs) / len(template), a + pairs[0][0], a + pairs[-1][0])
-                if best[0] >= least:
-                    found.setdefault(int(doc), []).append((names[k], *best))
-            rows = [(batch["doc_id"][doc].as_py(), *match) for doc, several in found.items() for match in _apart(several, named)]
+                    if len(pairs) / len(template) >= least:
+                        found.setdefault(int(doc), []).append((len(pairs), names[k], len(pairs) / len(template), a + pairs[0][0], a + pairs[-1][0]))
+            rows = [(batch["doc_id"][doc].as_py(), *match) for doc, several in found.items() for match in _apart(several)]
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "license", "coverage", "first_word", "last_word"])
 

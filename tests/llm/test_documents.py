@@ -102,6 +102,13 @@ def test_licenses_in_long_and_repeated_text(make_docs, prose):
     assert found == {(2, "MIT"), (4, "MIT notice"), (5, "MIT"), (6, "BSD-3-Clause")}
 
 
+def test_licenses_in_copies_that_follow_each_other(make_docs, prose):
+    notice = "Released under the MIT License."
+    bodies = [f"{TEMPLATES['MIT']} {TEMPLATES['MIT']}", " ".join([TEMPLATES["MIT"]] * 9), f"{notice} {notice}", f"{notice} Some words between. {notice}"]
+    found = license_matches(make_docs([f"{prose(1, 300)} {body} {prose(2, 300)}" for body in bodies])).collect()
+    assert {(r.doc_id, r.license, r.coverage, r.first_word) for r in found} == {(0, "MIT", 1, 300), (1, "MIT", 1, 300), (2, "MIT notice", 1, 300), (3, "MIT notice", 1, 300)}
+
+
 def test_patience_alignment_keeps_order():
     pairs = patience_alignment(list("xxabcdyyefg"), list("abcqdefg"))
     assert [a for a, _ in pairs] == sorted({a for a, _ in pairs}) and len(pairs) == 7
