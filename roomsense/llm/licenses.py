@@ -30,9 +30,18 @@ following conditions are met: redistributions of source code must retain the abo
 and the following disclaimer. redistributions in binary form must reproduce the above copyright notice, this list of
 conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 
-#: Public licence texts and the short notices by which documents refer to them.
+
+
+def _gnu(work: str, name: str, version: str) -> str:
+    """The notice that the GNU licences ask to put at the start of each source file."""
+    return f"""this {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the free software foundation, either version {version} of the license, or (at your option) any later version. this {work} is
+distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability
+or fitness for a particular purpose. see the {name} for more details."""
+
+
+#: Public licence texts.
 TEMPLATES = {
-    "MIT notice": "released under the MIT license",
     "MIT": """permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "software"), to deal in the software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to
@@ -43,26 +52,62 @@ granted, provided that the above copyright notice and this permission notice app
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": _BSD + """ neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.""",
-    "Apache-2.0 notice": "licensed under the Apache License, Version 2.0",
     "Apache-2.0": """licensed under the apache license, version 2.0 (the "license"); you may not use this file except in compliance
 with the license. you may obtain a copy of the license at http://www.apache.org/licenses/LICENSE-2.0 unless required by
 applicable law or agreed to in writing, software distributed under the license is distributed on an "as is" basis, without
 warranties or conditions of any kind, either express or implied. see the license for the specific language governing
 permissions and limitations under the license.""",
-    "GPL-3.0 notice": "licensed under the GNU General Public License, version 3",
-    "GPL": """this program is free software: you can redistribute it and/or modify it under the terms of the gnu general public
-license as published by the free software foundation, either version 3 of the license, or (at your option) any later version.
-this program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty
-of merchantability or fitness for a particular purpose. see the gnu general public license for more details.""",
-    "CC-BY-4.0 notice": "licensed under CC BY 4.0",
-    "CC-BY-SA-4.0 notice": "licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0 notice": "licensed under CC BY-NC 4.0",
+    "GPL-2.0": _gnu("program", "GNU General Public License", "2"),
+    "GPL-3.0": _gnu("program", "GNU General Public License", "3"),
+    "LGPL-2.1": _gnu("library", "GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("program", "GNU Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("program", "GNU Affero General Public License", "3"),
     "CC-BY-4.0": "this work is licensed under a creative commons attribution 4.0 international license",
     "MPL-2.0": """this source code form is subject to the terms of the mozilla public license, v. 2.0. if a copy of the mpl was not
 distributed with this file, you can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "BSL-1.0": """distributed under the boost software license, version 1.0. (see accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)""",
+    "Unlicense": "this is free and unencumbered software released into the public domain",
 }
 
 
+def _gnu_names(name: str, short: str, version: str) -> list[str]:
+    return [f"the {n} {v}" for n in (f"GNU {name}", f"GNU {short}", short) for v in (f"version {version}", f"v{version}")] + [f"the {short}v{version}"]
+
+
+#: What short notices call each licence.
+_NAMES = {
+    "MIT": ["the MIT license"],
+    "ISC": ["the ISC license"],
+    "BSD": ["the BSD license", "a BSD license", "a BSD-style license"],
+    "BSD-2-Clause": ["the BSD 2-clause license", "the 2-clause BSD license", "the simplified BSD license"],
+    "BSD-3-Clause": ["the BSD 3-clause license", "the 3-clause BSD license", "the new BSD license", "the modified BSD license"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 license"],
+    "GPL": ["the GNU General Public License", "the GNU GPL", "the GPL"],
+    "GPL-2.0": _gnu_names("General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu_names("General Public License", "GPL", "3"),
+    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"],
+    "LGPL-2.1": _gnu_names("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu_names("Lesser General Public License", "LGPL", "3"),
+    "AGPL-3.0": _gnu_names("Affero General Public License", "AGPL", "3"),
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the Eclipse Public License 2.0", "the Eclipse Public License v2.0"],
+} | {
+    f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"a Creative Commons {name} 4.0 International License"] for kind, name in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+}
+#: Wordings of the short notices by which documents refer to a licence.
+NOTICES = {
+    f"{license} notice": [f"{verb} under {terms}{name}" for name in names for verb in ("released", "licensed", "distributed", "available") for terms in ("", "the terms of ")]
+    for license, names in _NAMES.items()
+}
+NOTICES["BSD notice"].append("governed by a BSD-style license")
+for _version in "23":
+    NOTICES[f"GPL-{_version}.0 notice"].append(f"""redistribute it and/or modify it under the terms of the GNU General Public License version {_version}
+as published by the free software foundation""")
+
+
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Longest subsequence, rising in both numbers, of pairs sorted by the first."""
     tops: list[int] = []
@@ -148,8 +193,10 @@ def _apart(matches: list[tuple]) -> list[tuple]:
     return list(best.values())
 
 
-def license_matches(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
-    """Best alignment of each document with each template that it covers well enough.
+def license_matches(docs: DataFrame, templates: dict[str, str | list[str]] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
+    """Best alignment of each document with each licence of which it covers a template well enough.
+
+    A licence has one template or a list of several wordings.
 
     Where matches overlap, as those of related licences do, the longest counts.
 
@@ -158,9 +205,10 @@ def license_matches(docs: DataFrame, templates: dict[str, str] | None = None, le
     Case and punctuation do not count.  Null and empty texts match nothing;
     repeated rows give repeated matches; of equal alignments the first counts.
     """
-    named = {k: word_hashes(pa.array([v]), alphanumeric_words())[0] for k, v in (templates or TEMPLATES).items()}
-    vocabulary = np.unique(np.concatenate(list(named.values())))
-    weights = np.stack([np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary)) / len(t) for t in named.values()], axis=1)
+    wordings = [(k, v) for k, several in (templates or TEMPLATES | NOTICES).items() for v in ([several] if isinstance(several, str) else several)]
+    names, named = [k for k, _ in wordings], [word_hashes(pa.array([v]), alphanumeric_words())[0] for _, v in wordings]
+    vocabulary = np.unique(np.concatenate(named))
+    weights = np.stack([np.bincount(np.searchsorted(vocabulary, t), minlength=len(vocabulary)) / len(t) for t in named], axis=1)
 
     def matches(batches):
         for batch in bounded_batches(batches, "text"):
@@ -170,9 +218,8 @@ def license_matches(docs: DataFrame, templates: dict[str, str] | None = None, le
             present = np.zeros((batch.num_rows, len(vocabulary)), bool)
             present[np.repeat(np.arange(batch.num_rows), np.diff(first))[known], slot[known]] = True
             found: dict[int, list[tuple]] = {}
-            names = list(named)
             for doc, k in zip(*np.nonzero(present @ weights >= least - 1e-9), strict=True):
-                text, template = words[first[doc]:first[doc + 1]], named[names[k]]
+                text, template = words[first[doc]:first[doc + 1]], named[k]
                 for a, b in _places(text, template, least):
                     pairs = patience_alignment(text[a:b].tolist(), template.tolist())
                     if len(pairs) / len(template) >= least:

@@ -109,6 +109,30 @@ def test_licenses_in_copies_that_follow_each_other(make_docs, prose):
     assert {(r.doc_id, r.license, r.coverage, r.first_word) for r in found} == {(0, "MIT", 1, 300), (1, "MIT", 1, 300), (2, "MIT notice", 1, 300), (3, "MIT notice", 1, 300)}
 
 
+def test_usual_notices_of_each_licence(make_docs, prose):
+    gpl = TEMPLATES["GPL-3.0"]
+    notices = {
+        "Licensed under the MIT license.": {"MIT notice"},
+        "Distributed under the terms of the MIT License": {"MIT notice"},
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": {"BSD notice"},
+        "released under the 3-clause BSD license": {"BSD-3-Clause notice"},
+        "licensed under the GNU General Public License, version 2": {"GPL-2.0 notice"},
+        "licensed under the GNU General Public License, version 3": {"GPL-3.0 notice"},
+        "licensed under the GNU Lesser General Public License, version 3": {"LGPL-3.0 notice"},
+        "licensed under the GNU Affero General Public License, version 3": {"AGPL-3.0 notice"},
+        "licensed under the LGPLv3. " + "Other words. " * 20 + "Parts are licensed under the GPLv3": {"LGPL-3.0 notice", "GPL-3.0 notice"},
+        gpl: {"GPL-3.0"},
+        gpl.replace("version 3", "version 2"): {"GPL-2.0"},
+        gpl.replace("General", "Lesser General"): {"LGPL-3.0"},
+        gpl.replace("General", "Affero General"): {"AGPL-3.0"},
+        "licensed under CC BY-NC-SA 4.0": {"CC-BY-NC-SA-4.0 notice"},
+        "licensed under CC BY 4.0": {"CC-BY-4.0 notice"},
+        "the license under which it was released": set(),
+    }
+    rows = license_matches(make_docs([f"{prose(1, 50)} {text} {prose(2, 50)}" for text in notices])).collect()
+    assert {text: {r.license for r in rows if r.doc_id == i} for i, text in enumerate(notices)} == notices
+
+
 def test_patience_alignment_keeps_order():
     pairs = patience_alignment(list("xxabcdyyefg"), list("abcqdefg"))
     assert [a for a, _ in pairs] == sorted({a for a, _ in pairs}) and len(pairs) == 7
