@@ -46,9 +46,9 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (a_at, b_at))
 
 
-def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, b_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all overlapping tokens: the text between two ends, of whichever token, lies in one of each."""
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate((a_ends, np.delete(b_ends, b_cuts - 1))), kind="stable")
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
@@ -86,17 +86,19 @@ class WordAlignments:
         self.starts, self.links = np.zeros(1, np.int64), np.empty(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        a_ids = [e.ids for e in self.a.encode_batch([" " + word for word in words], add_special_tokens=False)]
+        spaced = [" " + word for word in words]
+        a_ids = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         b_ids = self.b.encode(words, num_threads=1)
-        for i, word in enumerate(words):
-            spelt = b" " + word.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a_ids[i])) != spelt or b"".join(map(self.b_bytes.__getitem__, b_ids[i])) != spelt:
-                a_ids[i] = b_ids[i] = []
+        sides, spelt = ((self.a_bytes, a_ids), (self.b_bytes, b_ids)), "".join(spaced).encode()
+        if any(b"".join(map(known.__getitem__, chain.from_iterable(ids))) != spelt for known, ids in sides):
+            for i, word in enumerate(spaced):
+                if any(b"".join(map(known.__getitem__, ids[i])) != word.encode() for known, ids in sides):
+                    a_ids[i] = b_ids[i] = []
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         a_cuts, b_cuts = common_cuts(a_ends, b_ends)
-        in_a, in_b = overlaps(a_ends, b_ends)
+        in_a, in_b = overlaps(a_ends, b_ends, b_cuts)
 
         # Every word ends with a cut, so its groups and links follow from the tokens up to its end.
         last_a = np.cumsum(n_a)
