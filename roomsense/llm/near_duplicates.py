@@ -110,12 +110,16 @@ def _alike(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
             .where(_equal_minima(F.col("signature_a"), F.col("signature_b")) >= LEAST_EQUAL_MINIMA).select("a", "b"))
 
 
+def _similar(percent: int) -> Column:
+    """Whether ``shingles_a`` and ``shingles_b``, full sets, are similar enough for a link."""
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return 100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
     return (pairs.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
-            .where(100 * common >= percent * union).select("a", "b"))
+            .where(_similar(percent)).select("a", "b"))
 
 
 def _several_parts(placed: DataFrame) -> DataFrame:
@@ -141,26 +145,27 @@ def _central_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
-def _open_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Bucket mates of different components that may still be linked.
+def _open_links(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket mates of different components.
 
     A shingle that only one component has cannot be common to such a pair.  So
     the shingles a document shares with other components bound its similarity,
     and that bound rules out most mates in a large group of edited copies:
     first those that not even the shortest mate could match, then single pairs.
-    A pair comes from the first bucket it shares, and from no other, and only
-    if the signatures do not rule it out; so the rows that leave a bucket are
-    few, though its remaining members are still compared with each other.
+    The remaining mates are compared where they meet, in the first bucket they
+    share: by signature, and then by their full sets.  So only links leave a
+    bucket, however many edited copies just below the threshold it holds.
     """
     shortest = members.groupBy("bucket").agg(F.min("n").alias("shortest"))
     members = members.join(shortest, "bucket").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("shortest")))
     members = stage(_several_parts(members), "open-buckets")
-    members = members.join(members.groupBy("id").agg(F.collect_set("bucket").alias("buckets")).join(signatures, "id"), "id")
-    a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in ("id", "part", "n", "common", "buckets", "signature"))) for end in "ab")
+    members = members.join(members.groupBy("id").agg(F.collect_set("bucket").alias("buckets")).join(signatures, "id").join(sets, "id"), "id")
+    columns = ("id", "part", "n", "common", "buckets", "signature", "shingles")
+    a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in columns)) for end in "ab")
     possible = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
     first_shared = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
     alike = _equal_minima(F.col("signature_a"), F.col("signature_b")) >= LEAST_EQUAL_MINIMA
-    return (a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible & first_shared & alike)
+    return (a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible & first_shared & alike & _similar(percent))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
@@ -202,8 +207,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     open_members = (open_members.join(joined.withColumnRenamed("id", "part"), "part", "left")
                     .withColumn("part", F.coalesce("component", "part")).drop("component"))
     open_members = _several_parts(stage(open_members.select("bucket", "id", "part"), "open-members"))
-    pairs = _open_pairs(stage(_with_sizes(open_members, sets), "open-members"), signatures, percent)
-    more = stage(_linked(pairs, sets, percent), "further-links")
+    more = stage(_open_links(stage(_with_sizes(open_members, sets), "open-members"), signatures, sets, percent), "further-links")
     components = connected_components(links.unionByName(central).unionByName(more))
 
     grouped = (profiles.select("doc_id", *content).join(first, content, "left")
