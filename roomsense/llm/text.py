@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_PRIME, _PRIME_BASE = 2**31 - 1, 0x2545F491
+_PRIME_INVERSE = pow(_PRIME_BASE, -1, _PRIME)
 
 
 def lowered() -> np.ndarray:
@@ -79,32 +81,48 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+@lru_cache(maxsize=8)
+def _prime_powers(base: int, bits: int) -> np.ndarray:
+    powers = np.ones(1, np.uint64)
+    for i in range(bits):
+        powers = np.concatenate((powers, powers * np.uint64(pow(base, 1 << i, _PRIME)) % np.uint64(_PRIME)))
+    return powers
+
+
 @lru_cache(maxsize=8)
 def _byte_values(salt: int) -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64), salt)
 
 
 class RangeHashes:
-    """Hashes of arbitrary byte ranges of one buffer from a single running sum.
+    """Hashes of arbitrary byte ranges of one buffer from two running sums.
 
     Equal strings hash equally wherever they stand and whichever task hashes
-    them.  ``translate`` maps bytes first, for instance to lower case.
+    them.  ``translate`` maps bytes first, for instance to lower case.  Sums
+    modulo 2^64 alone would be equal for some long, regular strings whatever
+    the multiplier, so a sum modulo a prime is mixed in.
     """
 
     def __init__(self, data: np.ndarray, translate: np.ndarray | None = None, salt: int = 0):
         bits = max(16, int(len(data)).bit_length())
-        self.inverse = _powers(_BASE_INVERSE, bits)
+        self.inverse, self.prime_inverse = _powers(_BASE_INVERSE, bits), _prime_powers(_PRIME_INVERSE, bits)
         values = _byte_values(salt)
         values = values if translate is None else values[translate]
-        self.sums = np.zeros(len(data) + 1, np.uint64)
+        self.sums, self.prime_sums = np.zeros(len(data) + 1, np.uint64), np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * _powers(_BASE, bits)[:len(data)], out=self.sums[1:])
+        np.cumsum((values >> np.uint64(33))[data] * _prime_powers(_PRIME_BASE, bits)[:len(data)] % np.uint64(_PRIME), out=self.prime_sums[1:])
+
+    def _hashes(self, sums: np.ndarray, prime_sums: np.ndarray, starts, widths, salt: int) -> np.ndarray:
+        of_prime = prime_sums % np.uint64(_PRIME) * self.prime_inverse[starts] % np.uint64(_PRIME)
+        return mixed(sums * self.inverse[starts] + widths + (of_prime << np.uint64(32)), salt)
 
     def windows(self, width: int, salt: int = 0) -> np.ndarray:
         """Hash of every run of ``width`` bytes."""
-        return mixed((self.sums[width:] - self.sums[:-width]) * self.inverse[:max(len(self.sums) - width, 0)] + np.uint64(width), salt)
+        starts = slice(0, max(len(self.sums) - width, 0))
+        return self._hashes(self.sums[width:] - self.sums[:-width], self.prime_sums[width:] - self.prime_sums[:-width], starts, np.uint64(width), salt)
 
     def of(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64), salt)
+        return self._hashes(self.sums[ends] - self.sums[starts], self.prime_sums[ends] - self.prime_sums[starts], starts, (ends - starts).astype(np.uint64), salt)
 
 
 def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
