@@ -76,6 +76,7 @@ class WordAlignments:
         if any(re.search(r"\S ", piece.decode(errors="replace")) for piece in self.b_bytes):
             raise ValueError(f"{pieces} has pieces of several words")
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in spelt]) for spelt in (self.a_bytes, self.b_bytes))
+        self.pairs = len(self.a_bytes) * len(self.b_bytes)
         self.written = [f"{sign}{i}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in ",;|"]
         self._forget()
 
@@ -85,9 +86,16 @@ class WordAlignments:
         self.sizes = np.empty((0, 4), np.int64)  # tokens a, tokens b, groups, and 1 if the tokens don't spell the word
         self.starts, self.links = np.zeros(1, np.int64), np.empty(0, np.int64)
 
+    def _byte_level_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word led by a space.  One of plain letters is never split, so it skips the steps that look for splits."""
+        tokenize, space = self.a.model.tokenize, next(sign for sign, byte in _signs().items() if byte == 32)
+        plain = [word.isascii() and word.isalpha() for word in words]
+        others = iter(self.a.encode_batch_fast([" " + word for word, known in zip(words, plain, strict=True) if not known], add_special_tokens=False))
+        return [[token.id for token in tokenize(space + word)] if known else next(others).ids for word, known in zip(words, plain, strict=True)]
+
     def _learn(self, words: list[str]) -> None:
         spaced = [" " + word for word in words]
-        a_ids = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        a_ids = self._byte_level_ids(words)
         b_ids = self.b.encode(words, num_threads=1)
         sides, spelt = ((self.a_bytes, a_ids), (self.b_bytes, b_ids)), "".join(spaced).encode()
         if any(b"".join(map(known.__getitem__, chain.from_iterable(ids))) != spelt for known, ids in sides):
@@ -105,7 +113,7 @@ class WordAlignments:
         groups = np.diff(np.searchsorted(a_cuts, last_a, side="right"), prepend=0)
         self.sizes = np.concatenate((self.sizes, np.stack((n_a, n_b, groups, n_a == 0), axis=1)))
         self.starts = np.concatenate((self.starts, len(self.links) + np.searchsorted(in_a, last_a)))
-        self.links = np.concatenate((self.links, a[in_a] << 32 | b[in_b]))
+        self.links = np.concatenate((self.links, a[in_a] * len(self.b_bytes) + b[in_b]))
         self.groups += self._written(a, b, a_cuts, b_cuts, np.cumsum(n_a + n_b))
         self.number.update(zip(words, range(len(self.number), len(self.groups)), strict=True))
 
@@ -121,26 +129,31 @@ class WordAlignments:
         written = list(map(self.written.__getitem__, (3 * ids + signs).tolist()))
         return ["".join(written[start:end]) for start, end in pairwise([0, *ends.tolist()])]
 
-    def of(self, texts: list[str | None]) -> list[tuple[int, int, int, str, np.ndarray]]:
-        """Per text: tokens a, tokens b, groups, the groups as ``a,a|b;a|b,b``, and a number for each link."""
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, ...]]:
+        """For all texts: their numbers of tokens a, tokens b and groups; their groups as ``a,a|b;a|b,b``; their distinct links.
+
+        A link is a text's index, an id a, an id b, and how often they overlap.
+        """
         if len(self.number) > _CACHED_WORDS or len(self.links) > _CACHED_LINKS:
             self._forget()
         split = [self._SPACE_AFTER_WORD.split(text) if text else [] for text in texts]
         new = {word for words in split for word in words} - self.number.keys()
         if new:
             self._learn(list(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            *sizes, wrong = self.sizes[at].sum(axis=0).tolist()
-            if wrong or not words:
-                out.append((0, 0, 0, "", self.links[:0]))
-                continue
-            counts = self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(counts)
-            links = self.links[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + counts, counts)]
-            out.append((*sizes, "".join(map(self.groups.__getitem__, at.tolist()))[1:], links))
-        return out
+        at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
+        first = np.cumsum([0, *map(len, split)])
+        sizes = np.diff(np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(self.sizes[at], axis=0)))[first], axis=0)
+        spelt = sizes[:, 3] == 0
+        numbers = at.tolist()
+        groups = ["".join(map(self.groups.__getitem__, numbers[i:j]))[1:] if right else "" for (i, j), right in zip(pairwise(first.tolist()), spelt, strict=True)]
+
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        at, text = at[spelt[text]], text[spelt[text]]
+        counts = self.starts[at + 1] - self.starts[at]
+        links = self.links[np.arange(counts.sum()) + np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts)]
+        distinct, times = np.unique(np.repeat(text, counts) * self.pairs + links, return_counts=True)
+        text, links = np.divmod(distinct, self.pairs)
+        return sizes[:, :3] * spelt[:, None], groups, (text, *np.divmod(links, len(self.b_bytes)), times)
 
 
 @lru_cache(maxsize=1)
@@ -165,13 +178,10 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def aligned(batches):
         for batch in bounded_batches(batches, "text"):
-            rows = _alignments(byte_level, pieces).of(batch["text"].to_pylist())
-            distinct = [np.unique(links, return_counts=True) for *_, links in rows]
-            codes, times = (np.concatenate(x) for x in zip(*distinct, strict=True))
-            links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (codes >> 32, codes & 0xFFFFFFFF, times)], fields=list(_LINK))
-            ends = np.cumsum([0] + [len(codes) for codes, _ in distinct]).astype(np.int32)
-            n_a, n_b, n_groups, groups, _ = zip(*rows, strict=True)
-            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)), pa.array(groups, pa.string()),
+            sizes, groups, (text, *links) = _alignments(byte_level, pieces).of(batch["text"].to_pylist())
+            links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in links], fields=list(_LINK))
+            ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *map(pa.array, sizes.T), pa.array(groups, pa.string()),
                                    pa.ListArray.from_arrays(pa.array(ends), links)], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     return docs.select("doc_id", "text").mapInArrow(aligned, ALIGNED_SCHEMA)

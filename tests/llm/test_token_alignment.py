@@ -86,5 +86,5 @@ def test_memory_is_bounded(make_docs, prose, vocabularies, monkeypatch):
     expected = [r.groups for r in aligned_tokens(make_docs([prose(i, 60) for i in range(9)]), *vocabularies).orderBy("doc_id").collect()]
     words = token_alignment.WordAlignments(*vocabularies)
     monkeypatch.setattr(token_alignment, "_CACHED_WORDS", 50)
-    assert [words.of([prose(i, 60)])[0][3] for i in range(9)] == expected
+    assert [words.of([prose(i, 60)])[1][0] for i in range(9)] == expected
     assert len(words.number) <= 120
