@@ -49,9 +49,6 @@ class TrainedNetwork:
     loss: str
     history: list = field(default_factory=list)
 
-    def to_rows(self) -> list[tuple]:
-        return [(k, v.shape[0], v.shape[1] if v.ndim > 1 else 1, v.ravel().tolist()) for k, v in self.params.items()]
-
 
 def fit_network(spark: SparkSession, df: DataFrame, x_col: str, y_col: str | None, spec: Sequence[tuple],
                 loss: str = "mse", epochs: int = 20, lr: float = 0.001, batch: int = 64, seed: int = 42,
@@ -151,24 +148,3 @@ def predict(spark: SparkSession, df: DataFrame, x_col: str, spec, params, out_co
             yield pdf
 
     return df.mapInPandas(run, schema)
-
-
-def reconstruction_error(x_col: str, pred_col: str, metric: str = "mse"):
-    """Mean squared (or absolute) difference across a row's features, as a JVM expression."""
-    if metric == "mae":
-        d = F.zip_with(F.col(x_col), F.col(pred_col), lambda a, b: F.abs(a - b))
-    else:
-        d = F.zip_with(F.col(x_col), F.col(pred_col), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(d, F.lit(0.0), lambda s, v: s + v) / F.size(F.col(x_col))
-
-
-def params_table(spark: SparkSession, net: TrainedNetwork) -> DataFrame:
-    return spark.createDataFrame(net.to_rows(), "name string, rows int, cols int, values array<double>")
-
-
-def params_from_table(df: DataFrame) -> dict:
-    out = {}
-    for r in df.collect():
-        arr = np.array(r["values"], dtype=float)
-        out[r["name"]] = arr.reshape(r["rows"], r["cols"]) if r["name"].startswith("W") else arr
-    return out

@@ -3,6 +3,10 @@ isolation forest, the reconstruction autoencoder and the model comparison."""
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -13,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.models import isolation, knn
-from roomsense.models.distributed import fit_network, predict, reconstruction_error
+from roomsense.models.artifacts import SavedDetector, history_table, load_detector, save_detector
+from roomsense.models.distributed import fit_network, predict
+from roomsense.models.recurrent import Network, fit_folds, mean_difference, with_output
 from roomsense.operators import evaluation as ev
 from roomsense.operators import labels, scaling, splits
 from roomsense.plans import history
 from roomsense.sources.history import MEASURES, parse_history
-from roomsense.sources.sinks import stage, write_table
+from roomsense.session import checkpoint_root, scratch_path
+from roomsense.sources.sinks import stage, table_exists, write_table
 from roomsense.sources.tables import read_table
 
 KEY = ["site", "device_number", "hour_start"]
@@ -297,84 +304,134 @@ def write_model_comparison(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 # ---------------------------------------------------------------- autoencoder
 
-# Deployed shape: a one-step recurrent encoder (32 units) and decoder (32 units) with a dense output.
-AUTOENCODER = [("lstm", 32, "relu"), ("lstm", 32, "relu"), ("dense", 5, "linear")]
+# Deployed shape: a one-step recurrent encoder (64 and 32 units) and decoder (32 and 16 units), to which one output per feature is added.
+AUTOENCODER = [("lstm", 64, "relu"), ("dropout", 0.2), ("lstm", 32, "relu"), ("lstm", 32, "relu"), ("dropout", 0.2), ("lstm", 16, "relu"), ("last",)]
+
+
+@dataclass
+class DetectorRun:
+    """A trained autoencoder, and what its training gave."""
+
+    network: Network
+    threshold: float
+    history: DataFrame
+    held_out: DataFrame  # scores of each fold's rows by the network that did not learn from them
+
+
+def _reconstructed(rows: DataFrame, net: Network) -> DataFrame:
+    return with_output(rows, "features", net, "recon").withColumn("score", mean_difference("features", "recon")).drop("recon")
 
 
-def autoencoder_run(spark: SparkSession, base_dir: str, folds: int = 5, epochs: int = 20, steps: int = 100):
-    """Fit on 'train' rows per fold, pick each fold's best swept threshold, average them; score test rows.
+def fit_detector(table: DataFrame, folds: int = 5, steps: int = 100) -> DetectorRun:
+    """Fit the autoencoder to the 'train' rows of ``table`` fold by fold.
 
-    Returns (test scores with threshold, final network, per-fold histories, held-out fold scores).
+    The threshold is the mean over folds of the swept threshold that does best
+    on the held-out rows.  The network of the fold with the lowest validation
+    error is the one to deploy.  Its outputs stay within the scaled range of the
+    training rows, so it cannot learn to reproduce the anomalies among them.
     """
-    table = training_table_build(spark, base_dir).persist()
-    train = splits.assign_folds(table.where(F.col("split") == "train"), KEY, folds, SEED).persist()
-    thresholds, histories, held, net = [], [], None, None
-    for f in range(folds):
-        fit_rows = train.where(F.col("fold") != f)
-        net = fit_network(spark, fit_rows, "features", None, AUTOENCODER, "mse", epochs, 0.001, 64, SEED + f,
-                          key_cols=KEY)
-        histories.append((f, net.history))
-        scored = predict(spark, train.where(F.col("fold") == f), "features", net.spec, net.params, "recon") \
-            .withColumn("score", reconstruction_error("features", "recon")) \
-            .select(*KEY, "is_anomaly", "score", F.lit(f).alias("fold"))
-        held = scored if held is None else held.unionByName(scored)
-        sweep = ev.threshold_sweep(scored.withColumn("label", F.col("is_anomaly").cast("int"))
-                                   .withColumn("g", F.lit(1)), ["g"], steps)
-        best = ev.best_threshold(sweep, ["g"]).first()
-        thresholds.append(best["threshold"])
-    threshold = sum(thresholds) / len(thresholds)
-    test = predict(spark, table.where(F.col("split") == "test"), "features", net.spec, net.params, "recon") \
-        .withColumn("score", reconstruction_error("features", "recon"))
-    out = test.select(*KEY, "is_anomaly", "score", F.lit(threshold).alias("threshold"),
-                      (F.col("score") >= F.lit(threshold)).alias("is_flagged"))
-    return out, net, histories, held
+    spark = table.sparkSession
+    train = stage(splits.assign_folds(table.where(F.col("split") == "train"), KEY, folds, SEED), "detector-folds")
+    width = len(table.select("features").first()[0])
+    samples = train.select(*KEY, "fold", F.col("features").alias("x"), F.col("features").alias("y"))
+    fitted = fit_folds(samples, Network([*AUTOENCODER, ("dense", width, "sigmoid")], width), list(range(folds)), KEY, 20, 0.0005, 64, 3, SEED)
+    held = reduce(DataFrame.unionByName, [_reconstructed(train.where(F.col("fold") == f), net) for f, net in fitted.items()])
+    held = stage(held.select(*KEY, "fold", "is_anomaly", "score"), "held-out-scores")
+    sweep = ev.threshold_sweep(held.withColumn("label", F.col("is_anomaly").cast("int")), ["fold"], steps)
+    thresholds = [r.threshold for r in ev.best_threshold(sweep, ["fold"]).collect()]
+    best = min(fitted.values(), key=lambda net: min(h[2] if h[2] is not None else h[1] for h in net.history))
+    return DetectorRun(best, sum(thresholds) / max(len(thresholds), 1), history_table(spark, fitted), held)
 
 
-def autoencoder_detector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return autoencoder_run(spark, base_dir)[0]
+def detector_scores(rows: DataFrame, net: Network, threshold: float) -> DataFrame:
+    """Score and flag of every row."""
+    return _reconstructed(rows, net).select(*KEY, "is_anomaly", "score", F.lit(threshold).alias("threshold"), (F.col("score") >= threshold).alias("is_flagged"))
 
 
-def train_and_save_autoencoder(spark: SparkSession, base_dir: str, path: str) -> None:
-    """Fit the deployed autoencoder with its cross-validated threshold and save all artifacts together.
+def train_and_save_autoencoder(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Fit the autoencoder on the stored history and save it with its scaler, metric, threshold, history and held-out scores.
 
-    Also writes the loss per epoch and fold, and the held-out fold scores.
+    Returns the prepared training table.
     """
-    from roomsense.models.artifacts import save_detector
+    table, scaler = training_table_with_scaler(spark, base_dir)
+    table = stage(table, "training-table")
+    run = fit_detector(table)
+    run.held_out.write.mode("overwrite").parquet(f"{path}/heldout_scores")
+    save_detector(spark, path, run.network, scaler, run.history, "mse", run.threshold)
+    return table
+
 
-    out, net, histories, held = autoencoder_run(spark, base_dir)
-    threshold = out.select("threshold").first()
-    threshold = float(threshold[0]) if threshold else 0.0
-    _, scaler = training_table_with_scaler(spark, base_dir)
-    save_detector(spark, path, net, scaler, "mse", threshold)
-    hist = [(f, e, float(l), None if v is None else float(v)) for f, h in histories for e, l, v in h]
-    spark.createDataFrame(hist, "fold int, epoch int, loss double, val_loss double") \
-        .write.mode("overwrite").parquet(f"{path}/training_history")
-    held.write.mode("overwrite").parquet(f"{path}/heldout_scores")
+def autoencoder_detector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows scored and flagged by the autoencoder that this job trains and saves."""
+    path = scratch_path(spark, "autoencoder")
+    table = train_and_save_autoencoder(spark, base_dir, path)
+    saved = load_detector(spark, path)
+    return detector_scores(table.where(F.col("split") == "test"), saved.network, saved.threshold)
 
 
-def saved_autoencoder(spark: SparkSession, base_dir: str):
-    """The autoencoder trained on ``base_dir``'s history, from the model store under the checkpoint root."""
-    import hashlib
+def autoencoder_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors per fold and epoch that the detector's training stored with the model."""
+    path = scratch_path(spark, "autoencoder")
+    train_and_save_autoencoder(spark, base_dir, path)
+    return spark.read.parquet(f"{path}/history")
 
-    from roomsense.models.artifacts import load_detector
-    from roomsense.session import checkpoint_root
-    from roomsense.streaming.store import exists
 
+def saved_autoencoder(spark: SparkSession, base_dir: str) -> SavedDetector:
+    """The autoencoder trained on ``base_dir``'s history, from the model store under the checkpoint root."""
     key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark)}/models/autoencoder-{key}"
-    if not exists(spark, f"{path}/meta/_SUCCESS"):
+    if not table_exists(spark, f"{path}/meta/_SUCCESS"):
         train_and_save_autoencoder(spark, base_dir, path)
     return load_detector(spark, path)
 
 
+FEATURE_SETS = {"with_climate": [0, 1, 2, 3, 4], "device_only": [0, 1]}
+
+
+def detector_study_scores(table: DataFrame) -> DataFrame:
+    """Test scores of one autoencoder per feature set, all trained on the same rows, as ``feature_set``, ``n_features`` and the score columns."""
+    parts = []
+    for name, positions in FEATURE_SETS.items():
+        rows = stage(table.withColumn("features", F.array(*[F.col("features")[i] for i in positions])), "study-rows")
+        run = fit_detector(rows)
+        scores = detector_scores(rows.where(F.col("split") == "test"), run.network, run.threshold)
+        parts.append(scores.select(F.lit(name).alias("feature_set"), F.lit(len(positions)).alias("n_features"), "*"))
+    return stage(reduce(DataFrame.unionByName, parts), "study-scores")
+
+
+def detector_study(scores: DataFrame) -> DataFrame:
+    """One comparison row per feature set."""
+    key = ["feature_set", "n_features", "threshold"]
+    labelled = scores.withColumn("label", F.col("is_anomaly").cast("int"))
+    counts = ev.confusion(labelled, key, F.col("threshold"))
+    auc = ev.roc_auc(ev.score_points(labelled, ["feature_set"]), ["feature_set"]).select("feature_set", "auc")
+    precision, recall, f1 = ev.prf(*(F.col(c).cast("double") for c in ("tp", "fp", "fn")))
+    return counts.join(auc, "feature_set").select(*["feature_set", "n_features", "threshold"], precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
+                                                  "auc", "tp", "fp", "fn", "tn")
+
+
+def detector_climate_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do outdoor climate and hour of day help the autoencoder find anomalies, against device measures alone?"""
+    return detector_study(detector_study_scores(training_table_build(spark, base_dir)))
+
+
+def write_detector_climate_study(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store the comparison as CSV in ``<out_dir>/comparison``, and a paired t-test of both sets' test scores in ``<out_dir>/t_test``."""
+    scores = detector_study_scores(training_table_build(spark, base_dir))
+    detector_study(scores).coalesce(1).write.option("header", True).csv(f"{out_dir}/comparison")
+    with_climate, device_only = (scores.where(F.col("feature_set") == name).select(*KEY, F.col("score").alias(name)) for name in FEATURE_SETS)
+    difference = F.col("with_climate") - F.col("device_only")
+    pairs = with_climate.join(device_only, KEY).agg(F.lit("with_climate").alias("model_a"), F.lit("device_only").alias("model_b"), F.count("*").alias("n"),
+                                                    F.avg(difference).alias("mean_difference"), F.var_samp(difference).alias("variance"))
+    ev.paired_t(pairs).write.parquet(f"{out_dir}/t_test")
+
+
 def threshold_calibration(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -> DataFrame:
     """Loss of the saved autoencoder as device temperature moves -10..+10 around base rows.
 
     Base rows: the last feature row of each series plus the fixed row (25, 0.5, 25, 0.5, 12).
     ``tolerance_threshold`` is the greatest loss among offsets within +/- ``tolerance``.
     """
-    from roomsense.models.distributed import predict
-
     model = saved_autoencoder(spark, base_dir)
     rows = history.hour_of_day(history.complete_rows(spark, base_dir), read_table(spark, base_dir, "sites"))
     last = (rows.groupBy("site", "device_number")
@@ -390,11 +447,11 @@ def threshold_calibration(spark: SparkSession, base_dir: str, tolerance: float =
     base = last.unionByName(fixed)
     grid = base.withColumn("offset", F.explode(F.sequence(F.lit(-10), F.lit(10))))
     grid = grid.withColumn("device_temperature", F.col("t") + F.col("offset"))
-    lo, rng = model.scaler_bounds()
+    lo, rng = model.low, model.divisor
     raw = [F.col("device_temperature"), F.col("h"), F.col("ct"), F.col("ch"), F.col("hod")]
     grid = grid.withColumn("x", F.array(*[(c - F.lit(float(lo[i]))) / F.lit(float(rng[i])) for i, c in enumerate(raw)]))
-    rec = predict(spark, grid, "x", model.spec, model.params, "recon")
-    loss = reconstruction_error("x", "recon", "mae")
+    rec = with_output(grid, "x", model.network, "recon")
+    loss = mean_difference("x", "recon", "mae")
     out = rec.select("base_id", F.col("offset").cast("int"), "device_temperature", loss.alias("loss"))
     near = F.when(F.abs("offset") <= tolerance, F.col("loss"))
     return out.withColumn("tolerance_threshold", F.max(near).over(Window.partitionBy("base_id")))
@@ -468,8 +525,6 @@ def score_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the comparison's random forest, load it back, and score every row of the prepared table."""
     from pyspark.ml.classification import RandomForestClassificationModel
 
-    from roomsense.session import scratch_path
-
     d = _prepared(spark, base_dir)
     path = scratch_path(spark, "random-forest-model")
     fit_random_forest(d.where(F.col("part") == "train")).save(path)

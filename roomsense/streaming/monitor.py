@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.functions.time import local_wall_clock
-from roomsense.models import nn
 from roomsense.models.artifacts import SavedDetector
 from roomsense.operators.keys import join_null_safe
 from roomsense.sources.sites import with_site_offset
@@ -35,12 +34,11 @@ def score_readings(spark: SparkSession, enriched: DataFrame, model: SavedDetecto
     feats = F.array(F.col("temperature"), F.col("humidity") / 100.0, F.col("climate_temperature"),
                     F.col("climate_humidity") / 100.0, F.col("_hour"))
     rows = rows.withColumn("_x", feats)
-    lo, rng = model.scaler_bounds()
-    bc = spark.sparkContext.broadcast((model.spec, model.params, lo, rng))
+    bc = spark.sparkContext.broadcast(model)
     schema = T.StructType(rows.schema.fields + [T.StructField("score", T.DoubleType())])
 
     def run(batches):
-        spec, params, lo_, rng_ = bc.value
+        saved = bc.value
         for pdf in batches:
             if len(pdf) == 0:
                 pdf["score"] = pd.Series([], dtype=float)
@@ -50,9 +48,8 @@ def score_readings(spark: SparkSession, enriched: DataFrame, model: SavedDetecto
             ok = ~np.isnan(x).any(axis=1)
             score = np.full(len(x), np.nan)
             if ok.any():
-                xs = (x[ok] - lo_) / rng_
-                rec = nn.forward(spec, params, xs)
-                score[ok] = np.abs(rec - xs).mean(axis=1)
+                xs = (x[ok] - saved.low) / saved.divisor
+                score[ok] = np.abs(saved.network.apply(xs[:, None]) - xs).mean(axis=1)
             pdf["score"] = score
             yield pdf
 
