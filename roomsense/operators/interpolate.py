@@ -22,6 +22,7 @@ def interpolate_grid(samples: DataFrame, key: str, time_col: str, cols: Sequence
 
     At an anchor time the anchor's value is used, between anchors the value is
     linear in time, before the first anchor null, after the last the last value.
+    Anchors are samples taken exactly at a slot; others only widen the grid.
     Samples sharing a time are averaged first.
     """
     step = minutes * MINUTE_US
@@ -32,7 +33,7 @@ def interpolate_grid(samples: DataFrame, key: str, time_col: str, cols: Sequence
     grid = bounds.select(key, "_lo", F.explode(F.sequence(F.lit(0).cast("bigint"), n)).alias("_i")) \
         .select(key, F.timestamp_micros(F.unix_micros("_lo") + F.col("_i") * F.lit(step)).alias(time_col),
                 F.lit(1).alias("_grid"))
-    anchors = s.select(key, time_col, *cols, F.lit(0).alias("_grid"))
+    anchors = s.where(F.pmod(F.unix_micros(time_col), F.lit(step)) == 0).select(key, time_col, *cols, F.lit(0).alias("_grid"))
     both = anchors.unionByName(grid, allowMissingColumns=True)
     fwd = Window.partitionBy(key).orderBy(F.col(time_col), F.col("_grid")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

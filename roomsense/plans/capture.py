@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.numeric import rounded_mean_from_units, to_units
+from roomsense.functions.numeric import round2, rounded_mean_from_units, to_units
 from roomsense.functions.time import format_local_iso_millis, local_date, local_hour_start, local_month
 from roomsense.operators import cleaning
 from roomsense.operators.asof import asof_join
@@ -14,7 +14,7 @@ from roomsense.operators.hourly import hourly_device_mean, hourly_with_climate
 from roomsense.operators.merge import merge_modes, upsert_rows
 from roomsense.sources.history import MEASURES, parse_history
 from roomsense.sources.messages import distinct_valid_readings, one_per_seq, quarantine, valid_readings
-from roomsense.sources.registry import csv_file_name, sync_registry, write_registry
+from roomsense.sources.registry import HOURLY, csv_file_name, sync_registry, write_registry
 from roomsense.sources.sinks import single_writer, stage, table_exists, write_partitioned, write_table
 from roomsense.sources.sites import with_site_offset
 from roomsense.sources.tables import read_table
@@ -201,40 +201,52 @@ def write_capture_outputs(spark: SparkSession, base_dir: str, out_dir: str) -> N
     write_hourly_csv(export_rows(hourly, registry, sites), f"{out_dir}/csv")
 
 
+def buffered_readings(registry: DataFrame) -> DataFrame:
+    """The registry's saved readings of an unfinished hour, rounded like valid ones; those without any value are left out."""
+    def value(name):
+        return F.when(F.abs(f"r.{name}") < float("inf"), round2(f"r.{name}")).alias(name)
+
+    return (registry.select("site", "device", F.explode("hourly").alias("r")).select("site", "device", value("temperature"), value("humidity"))
+            .where("temperature is not null or humidity is not null"))
+
+
 def resume_buffered_hours(registry: DataFrame, readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Fold each device's saved unfinished-hour buffer into the hour capture resumes in.
+    """Hourly means in which the readings saved at shutdown count too.
 
-    The buffer holds readings of the hour that was open at shutdown, which is the
-    hour the restarted capture continues: the local hour of the device's first
-    valid reading after the restart.  That hour's mean is recomputed over the
-    buffered readings (rounded like live ones) and the new readings together.
-    Devices whose buffer is empty or null keep their hour unchanged.
+    Saved readings carry no time.  All devices of a site resume in the hour that
+    is current at the restart, which is the site's first with a valid reading.
+    ``readings`` are valid and distinct.  Buffers of sites without any fold nothing.
     """
-    firsts = with_site_offset(readings.groupBy("device").agg(
-        F.min_by(F.struct("site", "received_at"), F.struct("received_at", "seq")).alias("_f"))
-        .select("device", "_f.site", "_f.received_at"), sites)
-    firsts = firsts.withColumn("hour_start", local_hour_start("received_at", "tz_offset"))
-    buffered = (registry.where(F.size("hourly") > 0)
-                .select("device", F.explode("hourly").alias("r"))
-                .select("device", F.round("r.temperature", 2).alias("temperature"),
-                        F.round("r.humidity", 2).alias("humidity"))
-                .join(firsts.select("device", "site", "hour_start"), "device"))
-    live = with_site_offset(readings, sites).withColumn("hour_start", local_hour_start("received_at", "tz_offset")) \
-        .join(firsts.select("device", "hour_start"), ["device", "hour_start"], "left_semi") \
-        .select("device", "site", "hour_start", "temperature", "humidity", F.lit(0).alias("_b"))
-    both = live.unionByName(buffered.withColumn("_b", F.lit(1)))
-    agg = both.groupBy("site", "device", "hour_start").agg(
-        F.sum(to_units("temperature", 2)).alias("_st"), F.count("temperature").alias("_nt"),
-        F.sum(to_units("humidity", 2)).alias("_sh"), F.count("humidity").alias("_nh"),
-        F.count(F.lit(1)).alias("n_readings"), F.sum("_b").alias("n_buffered"))
-    return agg.where(F.col("n_buffered") > 0).select(
-        "site", "device", "hour_start",
-        rounded_mean_from_units(F.col("_st"), F.col("_nt"), 2).alias("device_temperature"),
-        rounded_mean_from_units(F.col("_sh"), F.col("_nh"), 2).alias("device_humidity"),
-        "n_readings", F.col("n_buffered").cast("bigint"))
+    live = (with_site_offset(readings, sites).withColumn("hour_start", local_hour_start("received_at", "tz_offset"))
+            .select("site", "device", "hour_start", "temperature", "humidity", F.lit(0).alias("saved")))
+    resumed = live.groupBy("site").agg(F.min("hour_start").alias("hour_start"))
+    both = live.unionByName(buffered_readings(registry).join(resumed, "site").withColumn("saved", F.lit(1)))
+    sums = both.groupBy("site", "device", "hour_start").agg(
+        *(f(to_units(c, 2)).alias(f"{name}_{c}") for c in ("temperature", "humidity") for name, f in (("sum", F.sum), ("n", F.count))),
+        F.count_if(F.col("saved") == 0).alias("n_readings"), F.sum("saved").alias("n_buffered"))
+    means = [rounded_mean_from_units(F.col(f"sum_{c}"), F.col(f"n_{c}"), 2).alias(f"device_{c}") for c in ("temperature", "humidity")]
+    return sums.select("site", "device", "hour_start", *means, "n_readings", "n_buffered")
+
+
+def registry_after_resume(registry: DataFrame, readings: DataFrame) -> DataFrame:
+    """The registry with the buffers emptied whose readings were folded into an hour."""
+    folded = buffered_readings(registry).select("device").distinct().withColumn("has_values", F.lit(True))
+    live = readings.select("site").distinct().withColumn("is_live", F.lit(True))
+    joined = registry.join(folded, "device", "left").join(live, "site", "left")
+    emptied = F.when(F.col("has_values") & F.col("is_live"), F.array().cast(HOURLY)).otherwise(F.col("hourly"))
+    return joined.withColumn("hourly", emptied).select(registry.columns)
 
 
 def buffered_hour_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every captured hour, with the readings saved at shutdown folded into the one in which capture resumes."""
     readings = distinct_valid_readings(read_table(spark, base_dir, "sensor_messages"))
     return resume_buffered_hours(read_table(spark, base_dir, "device_registry"), readings,
                                  read_table(spark, base_dir, "sites"))
+
+
+def write_buffered_hour_resume(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store the resumed hours in ``<out_dir>/hourly`` and the registry, its folded buffers emptied, in ``<out_dir>/devices.json``."""
+    readings = stage(distinct_valid_readings(read_table(spark, base_dir, "sensor_messages")), "valid-readings")
+    registry = read_table(spark, base_dir, "device_registry")
+    resume_buffered_hours(registry, readings, read_table(spark, base_dir, "sites")).write.parquet(f"{out_dir}/hourly")
+    write_registry(registry_after_resume(registry, readings), f"{out_dir}/devices.json")

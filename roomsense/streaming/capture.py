@@ -9,14 +9,20 @@ Per micro-batch:
    later batch counts once and a late row updates its old hour) and written to
    the hourly log under this batch id.
 
-The stored table is the hourly log resolved to each key's latest batch.  The
-log holds no climate: it is joined when the table is read, so samples that
+The stored table is the hourly log resolved to each key's latest batch.  Now
+and then the resolved log is written as a snapshot, which counts as soon as it
+is complete.  Readers take the newest snapshot and only the batches after it,
+so what they read does not grow with the number of batches.  The log holds no
+climate: it is joined when the table is read, so samples that
 arrive late reach hours written long before, and no writer competes with the
 stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +39,40 @@ READINGS_SCHEMA = ("seq bigint, site string, device string, received_at timestam
 HOURLY_SCHEMA = ("site string, device string, hour_start timestamp, device_temperature double, "
                  "device_humidity double, n_readings bigint")
 
+HOURLY_KEY = ["site", "device", "hour_start"]
+#: Batches after which the hourly log is written as a snapshot again.
+SNAPSHOT_EVERY = 16
+
 
 def _paths(root: str) -> dict[str, str]:
-    return {"quarantine": f"{root}/quarantine", "readings": f"{root}/readings", "hourly": f"{root}/hourly"}
+    return {"quarantine": f"{root}/quarantine", "readings": f"{root}/readings", "hourly": f"{root}/hourly", "snapshots": f"{root}/hourly_snapshots"}
+
+
+def newest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The last batch in the newest complete snapshot."""
+    path = _paths(root)["snapshots"]
+    return next((n for n in reversed(store.numbers(spark, path, "upto")) if store.exists(spark, f"{path}/upto={n}/_SUCCESS")), None)
+
+
+def hourly_log(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rows with their ``batch``: the newest snapshot and all batches after it."""
+    p, upto = _paths(root), newest_snapshot(spark, root)
+    reader = spark.read.schema(f"{HOURLY_SCHEMA}, batch long")
+    parts = [] if upto is None else [reader.parquet(f"{p['snapshots']}/upto={upto}")]
+    later = [f"{p['hourly']}/batch={n}" for n in store.numbers(spark, p["hourly"], "batch") if upto is None or n > upto]
+    if later:
+        parts.append(reader.option("basePath", p["hourly"]).parquet(*later))
+    if not parts:
+        return spark.createDataFrame([], f"{HOURLY_SCHEMA}, batch long")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Store each hour's latest row up to ``batch_id``, unless enough recent batches are in a snapshot already."""
+    upto = newest_snapshot(spark, root)
+    if batch_id - (-1 if upto is None else upto) >= SNAPSHOT_EVERY:
+        latest = store.latest_per_key(hourly_log(spark, root), HOURLY_KEY)
+        latest.write.mode("overwrite").parquet(f"{_paths(root)['snapshots']}/upto={batch_id}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame) -> None:
@@ -52,6 +89,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame)
              .withColumn("day", F.to_date("hour_start")))
     valid = one_per_seq(valid)
     store.write_batch(valid, p["readings"], batch_id, ["day"])
+    if not store.exists(spark, f"{p['readings']}/batch={batch_id}"):  # no valid reading in this batch
+        classified.unpersist()
+        return
     written = store.read_batch(spark, p["readings"], batch_id)
     touched = written.select("site", "device", "hour_start", "day").distinct()
     days = touched.groupBy("day").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).collect()
@@ -70,16 +110,23 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame)
             rounded_mean_from_units(F.col("_sh"), F.col("n_readings"), 2).alias("device_humidity"),
             "n_readings")
         store.write_batch(hourly, p["hourly"], batch_id)
+        write_snapshot(spark, root, batch_id)
     classified.unpersist()
 
 
 def start_capture(messages: DataFrame, sites: DataFrame, root: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the capture stream; ``messages`` is a streaming DataFrame of raw envelopes."""
+                  available_now: bool = True, after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Start the capture stream; ``messages`` is a streaming DataFrame of raw envelopes.
+
+    ``after_batch`` is called with the number of each batch once it is stored.
+    If it fails, the stream stops, and a restart takes that batch again.
+    """
     sites_c = sites.cache()
 
     def run(batch, batch_id):
         process_batch(batch, batch_id, root, sites_c)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -88,8 +135,7 @@ def start_capture(messages: DataFrame, sites: DataFrame, root: str, checkpoint:
 
 def stored_hourly(spark: SparkSession, root: str, climate_hours: DataFrame) -> DataFrame:
     """The hourly table: each (site, device, hour) from its latest batch, with the climate known by now."""
-    log = store.read_batches(spark, _paths(root)["hourly"], HOURLY_SCHEMA)
-    return hourly_with_climate(store.latest_per_key(log, ["site", "device", "hour_start"]), climate_hours)
+    return hourly_with_climate(store.latest_per_key(hourly_log(spark, root), HOURLY_KEY), climate_hours)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:

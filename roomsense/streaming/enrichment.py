@@ -107,7 +107,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, responses: DataFra
     store.write_batch(rows, _paths(root)["rows"], batch_id)
     store.write_batch(state, _paths(root)["state"], batch_id)
     out.unpersist()
-    return spark.read.parquet(_paths(root)["rows"]).where(F.col("batch") == batch_id).drop("batch")
+    return store.read_batches(spark, _paths(root)["rows"], ROW_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
 
 
 def start_enrichment(messages: DataFrame, responses: DataFrame, root: str, checkpoint: str,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from roomsense.sources.sites import with_site_offset
 from roomsense.streaming import store
 
 LIVE_THRESHOLD = 0.35
+SCORE_SCHEMA = ("seq bigint, site string, device string, received_at timestamp, score double, is_anomaly boolean, "
+                "reason string, alert_count bigint")
 OUT_COLUMNS = ["seq", "site", "device", "received_at", "score", "is_anomaly", "reason", "alert_count"]
 
 
@@ -61,26 +63,47 @@ def score_readings(spark: SparkSession, enriched: DataFrame, model: SavedDetecto
                          F.when(~has_climate, F.lit("no_climate")).alias("reason"))
 
 
-def with_alert_counts(scored: DataFrame, prior: DataFrame) -> DataFrame:
-    """Running count of anomalous readings per device in (received_at, seq) order, after ``prior`` counts.
+def running_count(rows: DataFrame, condition: Column, name: str) -> DataFrame:
+    """Add how many rows of the device satisfy ``condition`` up to and including each row, in (received_at, seq) order.
 
-    A busy device is not sorted in one task: anomalies are counted per device
-    and minute, the running offsets of that small table are joined back, and
-    only the rows of one device-minute are ordered together.
+    A busy device is not sorted in one task: rows are counted per device and
+    minute, the running offsets of that small table are joined back, and only
+    the rows of one device-minute are ordered together.
     """
     minute = F.floor(F.unix_micros("received_at") / F.lit(60_000_000)).cast("bigint")
-    keyed = scored.withColumns({"_flag": F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("long"), "_m": minute})
+    keyed = rows.withColumns({"_flag": F.coalesce(condition, F.lit(False)).cast("long"), "_m": minute})
     totals = keyed.groupBy("device", "_m").agg(F.sum("_flag").alias("_t"))
     before = Window.partitionBy("device").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("device", "_m", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
     inside = Window.partitionBy("device", "_m").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = join_null_safe(keyed, offsets, ["device", "_m"]).withColumn(
-        "_run", F.col("_o") + F.sum("_flag").over(inside))
-    return (running.join(prior.select("device", F.col("alert_count").alias("_prior")), "device", "left")
+    running = join_null_safe(keyed, offsets, ["device", "_m"])
+    return running.withColumn(name, F.col("_o") + F.sum("_flag").over(inside)).drop("_flag", "_m", "_o")
+
+
+def with_alert_counts(scored: DataFrame, prior: DataFrame) -> DataFrame:
+    """Running count of anomalous readings per device in (received_at, seq) order, after ``prior`` counts."""
+    return (running_count(scored, F.col("is_anomaly"), "_run").join(prior.select("device", F.col("alert_count").alias("_prior")), "device", "left")
             .withColumn("alert_count", F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_run"))
             .select(*OUT_COLUMNS))
 
 
+def incidents(scores: DataFrame) -> DataFrame:
+    """Unbroken runs of anomalous readings per device, from all scores stored so far.
+
+    A run ends with the device's next normal reading; readings without a score
+    are passed over.  Order is by (received_at, seq), so a late reading joins or
+    splits runs as if it had come in time, and open runs go on after a restart.
+    """
+    judged = running_count(scores.where("is_anomaly is not null"), ~F.col("is_anomaly"), "normal_before")
+    runs = judged.where("is_anomaly").groupBy("device", "normal_before").agg(
+        F.min_by(F.struct("seq", "site"), F.struct("received_at", "seq")).alias("first"), F.min("received_at").alias("started_at"),
+        F.max("received_at").alias("ended_at"), F.count("*").alias("n_readings"), F.max("score").alias("peak_score"))
+    normal = judged.groupBy("device").agg(F.count_if(~F.col("is_anomaly")).alias("normal"))
+    return join_null_safe(runs, normal, ["device"]).select(
+        F.col("first.seq").alias("first_seq"), "first.site", "device", "started_at", "ended_at", "n_readings", "peak_score",
+        (F.col("normal_before") == F.col("normal")).alias("is_open"))
+
+
 def _paths(root):
     return {"scored": f"{root}/monitor", "alerts": f"{root}/alerts", "counts": f"{root}/alert_counts"}
 
@@ -92,7 +115,7 @@ def process_batch(rows: DataFrame, batch_id: int, root: str, model: SavedDetecto
                                                     before=batch_id), ["device"])
     out = with_alert_counts(score_readings(spark, rows, model, sites), prior)
     store.write_batch(out, p["scored"], batch_id)
-    out = spark.read.parquet(p["scored"]).where(F.col("batch") == batch_id).drop("batch")
+    out = store.read_batches(spark, p["scored"], SCORE_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
     store.write_batch(out.where("is_anomaly").select("seq", "device", "received_at", "score"), p["alerts"], batch_id)
     counts = out.groupBy("device").agg(F.max("alert_count").alias("alert_count"))
     counts = counts.unionByName(prior.select("device", "alert_count").join(counts.select("device"), "device",
@@ -101,7 +124,5 @@ def process_batch(rows: DataFrame, batch_id: int, root: str, model: SavedDetecto
 
 
 def stored_scores(spark: SparkSession, root: str) -> DataFrame:
-    rows = store.read_batches(spark, _paths(root)["scored"],
-                              "seq bigint, site string, device string, received_at timestamp, score double, "
-                              "is_anomaly boolean, reason string, alert_count bigint")
+    rows = store.read_batches(spark, _paths(root)["scored"], SCORE_SCHEMA)
     return store.earliest_per_key(rows, ["seq"]).select(*OUT_COLUMNS)

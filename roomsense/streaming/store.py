@@ -33,7 +33,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """All committed batches (or those before ``before``); empty when nothing was written yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch long")
-    df = spark.read.parquet(path)
+    df = spark.read.schema(f"{schema}, batch long").parquet(path)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df
@@ -44,6 +44,15 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/batch={int(batch_id)}")
 
 
+def numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of the folders ``<name>=<n>`` in ``path``, in order."""
+    if not exists(spark, path):
+        return []
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [status.getPath().getName() for status in jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jpath)]
+    return sorted(int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}="))
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch."""
     cols = [c for c in df.columns if c not in keys]

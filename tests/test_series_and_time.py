@@ -57,9 +57,9 @@ def test_text_parsing(spark):
 
 
 def test_interpolation(spark):
-    df = spark.createDataFrame([("s", _ts(0, 0), 0.0), ("s", _ts(0, 10), 100.0), ("s", _ts(1, 0), 4.0)],
+    df = spark.createDataFrame([("s", _ts(0, 0), 0.0), ("s", _ts(0, 10), 100.0), ("s", _ts(1, 0), 4.0), ("s", _ts(1, 31), 9.0)],
                                "site string, time timestamp, v double")
     out = interpolate_grid(df, "site", "time", ["v"], 15).orderBy("slot").collect()
-    # every non-null sample is an anchor, including the off-grid one at 00:10
-    assert [round(r["v"], 9) for r in out] == [0.0, 90.4, 61.6, 32.8, 4.0]
+    # samples between slots are no anchors, but the last one still ends the grid
+    assert [round(r["v"], 9) for r in out] == [0.0, 1.0, 2.0, 3.0, 4.0, 4.0, 4.0]
     assert F is not None

@@ -15,6 +15,7 @@ from roomsense.sources.messages import quarantine, valid_readings
 from roomsense.sources.tables import SCHEMAS
 from roomsense.sources.weather_api import climate_samples
 from roomsense.streaming import capture, quarantine as stream_quarantine
+from roomsense.streaming.monitor import incidents
 
 T0 = datetime(2026, 3, 23, 0, 0, tzinfo=timezone.utc)
 
@@ -126,3 +127,43 @@ def test_alert_counts_match_a_sequential_count(spark):
         run[dev] = run.get(dev, 7 if dev == "hot" else 0) + (1 if flag else 0)
         want[seq] = run[dev]
     assert got == want
+
+
+def test_batches_without_valid_readings_and_snapshots(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(capture, "SNAPSHOT_EVERY", 2)
+    msgs, sites, root = _messages(spark), _sites(spark), str(tmp_path)
+    climate = hourly_climate_mean(climate_samples(_responses(spark)), sites)
+    capture.process_batch(msgs.where("seq in (60, 61)"), 0, root, sites)
+    assert capture.stored_hourly(spark, root, climate).count() == 0
+    for i in range(6):
+        capture.process_batch(msgs.where(f"seq % 6 = {i}"), i + 1, root, sites)
+    capture.process_batch(msgs.where("seq in (60, 61)"), 7, root, sites)
+    expected = hourly_with_climate(hourly_device_mean(valid_readings(msgs), sites), climate)
+    assert _same(capture.stored_hourly(spark, root, climate), expected)
+    newest = capture.newest_snapshot(spark, root)
+    assert newest >= 5
+    assert not any(f"/hourly/batch={i}/" in name for name in capture.hourly_log(spark, root).inputFiles() for i in range(newest + 1))
+    # a snapshot that was not finished does not count, and a batch taken again changes nothing
+    os.makedirs(f"{root}/hourly_snapshots/upto=9")
+    capture.process_batch(msgs.where("seq % 6 = 5"), 6, root, sites)
+    assert _same(capture.stored_hourly(spark, root, climate), expected)
+
+
+def test_incidents_match_a_sequential_pass(spark):
+    # made-up scores with late rows, ties on received_at, unscored readings and runs still open at the end
+    rows = []
+    for i in range(500):
+        flag = None if i % 11 == 0 else (i * i % 7 < 3 or 200 < i < 290)
+        rows.append((1000 - i, f"s{i % 3}", "hot" if i % 4 else "cold", T0 + timedelta(seconds=(i * 37 % 500) // 3), i / 500, flag))
+    scores = spark.createDataFrame(rows, "seq long, site string, device string, received_at timestamp, score double, is_anomaly boolean")
+    expected, running = [], {}
+    for seq, site, device, t, score, flag in sorted(rows, key=lambda r: (r[3], r[0])):
+        if flag:
+            run = running.setdefault(device, [seq, site, device, t, t, 0, score, True])
+            run[4:7] = t, run[5] + 1, max(run[6], score)
+        elif flag is False and device in running:
+            expected.append([*running.pop(device)[:7], False])
+    expected += running.values()
+    found = [[r.first_seq, r.site, r.device, r.started_at.replace(tzinfo=timezone.utc), r.ended_at.replace(tzinfo=timezone.utc), r.n_readings, r.peak_score, r.is_open]
+             for r in incidents(scores.repartition(4)).collect()]
+    assert sorted(found) == sorted(expected) and {r[7] for r in expected} == {True, False}
