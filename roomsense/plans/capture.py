@@ -144,9 +144,11 @@ def write_hourly_csv(rows: DataFrame, out_dir: str) -> None:
 
 
 def stored_hourly(history: DataFrame) -> DataFrame:
-    """Stored history as (site, device_number, hour_start) rows, first row per key in file order."""
-    parsed = parse_history(history).where(F.col("hour_start").isNotNull() & F.col("device_number").isNotNull())
-    return cleaning.keep_first(parsed, ["site", "device_number", "hour_start"], "row_id", list(MEASURES)) \
+    """Stored history as (site, device_number, hour_start) rows, first row per key in file order.
+
+    A time or device number that cannot be read is null, and such rows stay too.
+    """
+    return cleaning.keep_first(parse_history(history), ["site", "device_number", "hour_start"], "row_id", list(MEASURES)) \
         .drop("row_id")
 
 

@@ -4,6 +4,7 @@ isolation forest, the reconstruction autoencoder and the model comparison."""
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.models import isolation, knn
-from roomsense.models.artifacts import SavedDetector, history_table, load_detector, save_detector
+from roomsense.models.artifacts import SavedDetector, activate, active_version, history_table, load_detector, save_detector
 from roomsense.models.distributed import fit_network, predict
 from roomsense.models.recurrent import Network, fit_folds, mean_difference, with_output
 from roomsense.operators import evaluation as ev
 from roomsense.operators import labels, scaling, splits
 from roomsense.plans import history
+from roomsense.plans.backfill import climate_backfill
 from roomsense.sources.history import MEASURES, parse_history
 from roomsense.session import checkpoint_root, scratch_path
 from roomsense.sources.sinks import stage, table_exists, write_table
@@ -40,8 +42,12 @@ SEED = 42
 def training_table_with_scaler(spark: SparkSession, base_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Filled hourly series -> five features, chronological split, train-fitted min-max, injected anomalies."""
     parsed = parse_history(read_table(spark, base_dir, "hourly_history"))
-    rows = history.complete(history.resample_fill(parsed))
-    rows = history.hour_of_day(rows, read_table(spark, base_dir, "sites"))
+    return prepared_features(history.complete(history.resample_fill(parsed)), read_table(spark, base_dir, "sites"), seed)
+
+
+def prepared_features(rows: DataFrame, sites: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Complete hourly rows as scaled features with split and injected anomalies, and the fitted scaler."""
+    rows = history.hour_of_day(rows, sites)
     rows = rows.select(*KEY, F.col("device_temperature").alias("f0"), (F.col("device_humidity") / 100.0).alias("f1"),
                        F.col("climate_temperature").alias("f2"), (F.col("climate_humidity") / 100.0).alias("f3"),
                        F.col("hour_of_day").cast("double").alias("f4"))
@@ -385,6 +391,57 @@ def saved_autoencoder(spark: SparkSession, base_dir: str) -> SavedDetector:
     return load_detector(spark, path)
 
 
+def save_version(spark: SparkSession, store: str, run: DetectorRun, scaler: DataFrame) -> str:
+    """Add a trained detector to a model store, without making it active; returns its version."""
+    version = uuid.uuid4().hex[:12]
+    save_detector(spark, f"{store}/versions/{version}", run.network, scaler, run.history, "mse", run.threshold)
+    return version
+
+
+def _rescaled(rows: DataFrame, old: SavedDetector, new: SavedDetector) -> DataFrame:
+    """Features scaled for ``old``, turned back to their units and scaled for ``new``."""
+    limits = [float(x) for x in (*old.divisor, *old.low, *new.low, *new.divisor)]
+    n = len(old.low)
+    return rows.withColumn("features", F.array(*[(F.col("features")[i] * limits[i] + limits[n + i] - limits[2 * n + i]) / limits[3 * n + i] for i in range(n)]))
+
+
+def retrain_detector(hourly: DataFrame, sites: DataFrame, store: str) -> DataFrame:
+    """Train a detector on complete hourly rows and let it replace the store's active one if it ranks anomalies better.
+
+    Both score the same test rows, each scaled its own way.  The better area
+    under the ROC curve wins, and a tie leaves the active one in place.  The
+    store keeps both.  Returns one comparison row per candidate.
+    """
+    spark = hourly.sparkSession
+    current = load_detector(spark, active_version(spark, store))
+    table, scaler = prepared_features(hourly, sites)
+    table = stage(table, "training-table")
+    version = save_version(spark, store, fit_detector(table), scaler)
+    retrained = load_detector(spark, f"{store}/versions/{version}")
+    test = table.where(F.col("split") == "test")
+    scores = [detector_scores(rows, model.network, model.threshold).withColumn("candidate", F.lit(name))
+              for name, model, rows in (("current", current, _rescaled(test, retrained, current)), ("retrained", retrained, test))]
+    labelled = stage(scores[0].unionByName(scores[1]), "candidate-scores").withColumn("label", F.col("is_anomaly").cast("int"))
+    auc = ev.roc_auc(ev.score_points(labelled, ["candidate"]), ["candidate"]).select("candidate", "auc")
+    found = {r.candidate: r.auc for r in auc.collect()}
+    wins = found.get("retrained") is not None and (found["current"] is None or found["retrained"] > found["current"])
+    if wins:
+        activate(spark, store, version)
+    counts = ev.confusion(labelled, ["candidate", "threshold"], F.col("threshold")).join(auc, "candidate")
+    precision, recall, _ = ev.prf(*(F.col(c).cast("double") for c in ("tp", "fp", "fn")))
+    return counts.select("candidate", F.expr("tp + fp + fn + tn").alias("n_test"), F.expr("tp + fn").alias("n_anomalies"), "threshold",
+                         precision.alias("precision"), recall.alias("recall"), "auc", (F.col("candidate") == ("retrained" if wins else "current")).alias("is_active"))
+
+
+def detector_retrain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The detector of the stored history against one that has also seen the newly captured hours."""
+    store = scratch_path(spark, "detector-store")
+    table, scaler = training_table_with_scaler(spark, base_dir)
+    activate(spark, store, save_version(spark, store, fit_detector(stage(table, "training-table")), scaler))
+    hourly = history.complete(climate_backfill(spark, base_dir).where("hour_start is not null and device_number is not null"))
+    return retrain_detector(stage(hourly, "completed-hours"), read_table(spark, base_dir, "sites"), store)
+
+
 FEATURE_SETS = {"with_climate": [0, 1, 2, 3, 4], "device_only": [0, 1]}
 
 
