@@ -30,6 +30,11 @@ LEAST_EQUAL_MINIMA = 71
 
 _FACTORS = mixed(np.arange(BANDS * BAND_ROWS, dtype=np.uint64), 1) | np.uint64(1)
 _TERMS = mixed(np.arange(BANDS * BAND_ROWS, dtype=np.uint64), 2)
+#: A signature keeps 4 bits of each minimum, followed by a free bit, and 12 such lanes in a long.
+_LANES, _LANE_BITS = 12, 5
+_ALL_LOW = sum(15 << _LANE_BITS * i for i in range(_LANES))
+_ALL_FREE = sum(16 << _LANE_BITS * i for i in range(_LANES))
+_LONGS = -(-BANDS * BAND_ROWS // _LANES)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -62,6 +67,13 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least >> np.uint64(16)
 
 
+def signature(least: np.ndarray) -> np.ndarray:
+    """The low bits of the minima, packed into longs."""
+    lanes = np.zeros(_LONGS * _LANES, np.int64)
+    lanes[:len(least)] = (least & np.uint64(15)).astype(np.int64)
+    return (lanes.reshape(_LONGS, _LANES) << _LANE_BITS * np.arange(_LANES)).sum(axis=1)
+
+
 def _profiles(docs: DataFrame) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, band keys and a short signature."""
 
@@ -78,14 +90,14 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 for column in least.reshape(-1, BAND_ROWS).T:
                     keys = mixed(keys ^ column, 5)
                 bands.append(keys.view(np.int64))
-                signatures.append(least.astype(np.uint16).view(np.int16))
+                signatures.append(signature(least))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": np.array(sizes, np.int64),
                 "set_sum": np.array(sums, np.uint64).view(np.int64), "set_mark": np.array(marks, np.uint64).view(np.int64),
-                "bands": pa.array(bands, pa.list_(pa.int64())), "signature": pa.array(signatures, pa.list_(pa.int16()))})
+                "bands": pa.array(bands, pa.list_(pa.int64())), "signature": pa.array(signatures, pa.list_(pa.int64()))})
 
     return docs.mapInArrow(
-        profiles, "doc_id long, n_shingles long, set_sum long, set_mark long, bands array<long>, signature array<short>")
+        profiles, "doc_id long, n_shingles long, set_sum long, set_mark long, bands array<long>, signature array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -100,20 +112,27 @@ def _side(table: DataFrame, end: str, column: str) -> DataFrame:
     return table.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}"))
 
 
-def _equal_minima(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+def _may_match(a: Column, b: Column) -> Column:
+    """Whether two signatures agree in as many minima as those of linked documents do.
+
+    Adding all low bits to the difference of two longs carries into the free
+    bit of just those lanes that differ.  Unequal minima may agree in their low
+    bits, which lets a pair through but never rules one out.
+    """
+    unequal = sum((F.bit_count((a[i].bitwiseXOR(b[i]) + F.lit(_ALL_LOW)).bitwiseAND(F.lit(_ALL_FREE))) for i in range(_LONGS)), F.lit(0))
+    return unequal <= BANDS * BAND_ROWS - LEAST_EQUAL_MINIMA
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs whose signatures do not rule a link out."""
     return (pairs.join(_side(signatures, "a", "signature"), "a").join(_side(signatures, "b", "signature"), "b")
-            .where(_equal_minima(F.col("signature_a"), F.col("signature_b")) >= LEAST_EQUAL_MINIMA).select("a", "b"))
+            .where(_may_match(F.col("signature_a"), F.col("signature_b"))).select("a", "b"))
 
 
 def _similar(percent: int) -> Column:
     """Whether ``shingles_a`` and ``shingles_b``, full sets, are similar enough for a link."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return 100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)
+    return (100 + percent) * common >= percent * (F.size("shingles_a") + F.size("shingles_b"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,8 +183,8 @@ def _open_links(members: DataFrame, signatures: DataFrame, sets: DataFrame, perc
     a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in columns)) for end in "ab")
     possible = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
     first_shared = F.col("bucket") == F.array_min(F.array_intersect("buckets_a", "buckets_b"))
-    alike = _equal_minima(F.col("signature_a"), F.col("signature_b")) >= LEAST_EQUAL_MINIMA
-    return (a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible & first_shared & alike & _similar(percent))
+    alike = _may_match(F.col("signature_a"), F.col("signature_b"))
+    return (a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & (F.col("part_a") != F.col("part_b")) & possible & alike & first_shared & _similar(percent))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
 
 
