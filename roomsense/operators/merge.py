@@ -14,7 +14,7 @@ MODES = ("weighted", "blend", "replace")
 _SCALE = 4
 
 
-def merged_value(old: Column, new: Column, n_new: Column, mode: str, n_old: int = 1) -> Column:
+def merged_value(old: Column, new: Column, n_new: Column, mode: str, n_old: int | Column = 1) -> Column:
     """One device mean under a merge rule, rounded to 2 decimals (halves away from zero).
 
     weighted: (old n_old + new n_new) / (n_old + n_new); blend: (old n_new + new) / (n_new + 1),

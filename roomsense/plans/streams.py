@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsense.operators.hourly import hourly_climate_mean
 from roomsense.sources.weather_api import climate_samples, parse_weather_responses
-from roomsense.streaming import capture, enrichment, monitor, quarantine, windows
+from roomsense.streaming import capture, enrichment, live_hours, monitor, quarantine, windows
 
 
 def run_capture_stream(spark: SparkSession, messages: DataFrame, responses: DataFrame, sites: DataFrame,
@@ -20,6 +20,13 @@ def run_capture_stream(spark: SparkSession, messages: DataFrame, responses: Data
     return capture.stored_hourly(spark, root, hourly_climate_mean(climate_samples(responses), sites))
 
 
+def run_live_hours(spark: SparkSession, messages: DataFrame, responses: DataFrame, registry: DataFrame, sites: DataFrame, root: str) -> DataFrame:
+    """Messages and weather, both as streams, to hourly rows of every known device."""
+    for q in live_hours.start_live_hours(messages, responses, registry, sites, root):
+        q.awaitTermination()
+    return live_hours.live_hours(spark, root, registry)
+
+
 def run_quarantine_stream(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
     q = quarantine.start_quarantine(messages, f"{root}/quarantine", f"{root}/_checkpoint")
     q.awaitTermination()

@@ -36,9 +36,10 @@ def device_number_from_file(col) -> Column:
 
 
 def parse_history(history: DataFrame) -> DataFrame:
-    """row_id, site, file_name, device_number, hour_start and the four measures (NaN as null)."""
+    """row_id, site, file_name, device_number, hour_start, the four measures (NaN as null) and any further columns."""
+    further = [c for c in history.columns if c not in ("row_id", "site", "file_name", "time", *MEASURES)]
     return history.select(
         "row_id", "site", "file_name",
         device_number_from_file("file_name").alias("device_number"),
         parse_iso_instant("time").alias("hour_start"),
-        *[nan_to_null(m).alias(m) for m in MEASURES])
+        *[nan_to_null(m).alias(m) for m in MEASURES], *further)

@@ -19,6 +19,9 @@ SCHEMAS: dict[str, str] = {
     "hourly_history": ("row_id bigint, site string, file_name string, time string, "
                        "device_temperature double, device_humidity double, "
                        "climate_temperature double, climate_humidity double"),
+    "standby_hours": ("row_id bigint, site string, file_name string, time string, "
+                      "device_temperature double, device_humidity double, "
+                      "climate_temperature double, climate_humidity double, n_readings int"),
     "heldout_scores": ("score_id bigint, model string, fold int, split string, sample_id bigint, "
                        "label int, score double"),
     "training_history": "run_id bigint, model string, fold int, epoch int, loss double, val_loss double",

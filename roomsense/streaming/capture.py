@@ -21,7 +21,6 @@ stream.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,29 +49,12 @@ def _paths(root: str) -> dict[str, str]:
 
 def newest_snapshot(spark: SparkSession, root: str) -> int | None:
     """The last batch in the newest complete snapshot."""
-    path = _paths(root)["snapshots"]
-    return next((n for n in reversed(store.numbers(spark, path, "upto")) if store.exists(spark, f"{path}/upto={n}/_SUCCESS")), None)
+    return store.newest_snapshot(spark, _paths(root)["snapshots"])
 
 
 def hourly_log(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows with their ``batch``: the newest snapshot and all batches after it."""
-    p, upto = _paths(root), newest_snapshot(spark, root)
-    reader = spark.read.schema(f"{HOURLY_SCHEMA}, batch long")
-    parts = [] if upto is None else [reader.parquet(f"{p['snapshots']}/upto={upto}")]
-    later = [f"{p['hourly']}/batch={n}" for n in store.numbers(spark, p["hourly"], "batch") if upto is None or n > upto]
-    if later:
-        parts.append(reader.option("basePath", p["hourly"]).parquet(*later))
-    if not parts:
-        return spark.createDataFrame([], f"{HOURLY_SCHEMA}, batch long")
-    return reduce(DataFrame.unionByName, parts)
-
-
-def write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Store each hour's latest row up to ``batch_id``, unless enough recent batches are in a snapshot already."""
-    upto = newest_snapshot(spark, root)
-    if batch_id - (-1 if upto is None else upto) >= SNAPSHOT_EVERY:
-        latest = store.latest_per_key(hourly_log(spark, root), HOURLY_KEY)
-        latest.write.mode("overwrite").parquet(f"{_paths(root)['snapshots']}/upto={batch_id}")
+    return store.read_log(spark, _paths(root)["hourly"], _paths(root)["snapshots"], HOURLY_SCHEMA)
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame) -> None:
@@ -89,10 +71,10 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame)
              .withColumn("day", F.to_date("hour_start")))
     valid = one_per_seq(valid)
     store.write_batch(valid, p["readings"], batch_id, ["day"])
-    if not store.exists(spark, f"{p['readings']}/batch={batch_id}"):  # no valid reading in this batch
+    written = written_readings(spark, root, batch_id)
+    if written is None:
         classified.unpersist()
         return
-    written = store.read_batch(spark, p["readings"], batch_id)
     touched = written.select("site", "device", "hour_start", "day").distinct()
     days = touched.groupBy("day").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).collect()
     if days:
@@ -110,7 +92,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame)
             rounded_mean_from_units(F.col("_sh"), F.col("n_readings"), 2).alias("device_humidity"),
             "n_readings")
         store.write_batch(hourly, p["hourly"], batch_id)
-        write_snapshot(spark, root, batch_id)
+        store.snapshot_log(spark, p["hourly"], p["snapshots"], HOURLY_SCHEMA, HOURLY_KEY, batch_id, SNAPSHOT_EVERY)
     classified.unpersist()
 
 
@@ -133,9 +115,20 @@ def start_capture(messages: DataFrame, sites: DataFrame, root: str, checkpoint:
     return w.start()
 
 
+def written_readings(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Valid readings of one stored batch; None if it had none."""
+    path = _paths(root)["readings"]
+    return store.read_batch(spark, path, batch_id) if store.exists(spark, f"{path}/batch={batch_id}") else None
+
+
+def device_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored (site, device, hour) from its latest batch."""
+    return store.latest_per_key(hourly_log(spark, root), HOURLY_KEY)
+
+
 def stored_hourly(spark: SparkSession, root: str, climate_hours: DataFrame) -> DataFrame:
     """The hourly table: each (site, device, hour) from its latest batch, with the climate known by now."""
-    return hourly_with_climate(store.latest_per_key(hourly_log(spark, root), HOURLY_KEY), climate_hours)
+    return hourly_with_climate(device_hours(spark, root), climate_hours)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:

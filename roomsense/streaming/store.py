@@ -2,10 +2,17 @@
 
 Each micro-batch writes ``<table>/batch=<id>/...``; writing the same batch again
 replaces exactly that partition.  Readers see the union of committed batches.
+
+A log of rows that later batches correct is also written as a snapshot now and
+then (``<snapshots>/upto=<id>``), which counts as soon as it is complete.
+Readers take the newest snapshot and only the batches after it, so what they
+read does not grow with the number of batches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +69,29 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 def earliest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(F.min_by(F.struct(*cols), "batch").alias("_r")).select(*keys, "_r.*")
+
+
+def newest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The last batch in the newest complete snapshot, of those that end before batch ``before``."""
+    ends = [n for n in numbers(spark, path, "upto") if before is None or n < before]
+    return next((n for n in reversed(ends) if exists(spark, f"{path}/upto={n}/_SUCCESS")), None)
+
+
+def read_log(spark: SparkSession, path: str, snapshots: str, schema: str) -> DataFrame:
+    """Rows of the log with their ``batch``: the newest snapshot and all batches after it."""
+    upto = newest_snapshot(spark, snapshots)
+    reader = spark.read.schema(f"{schema}, batch long")
+    parts = [] if upto is None else [reader.parquet(f"{snapshots}/upto={upto}")]
+    later = [f"{path}/batch={n}" for n in numbers(spark, path, "batch") if upto is None or n > upto]
+    if later:
+        parts.append(reader.option("basePath", path).parquet(*later))
+    if not parts:
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def snapshot_log(spark: SparkSession, path: str, snapshots: str, schema: str, keys: list[str], batch_id: int, every: int) -> None:
+    """Store each key's latest row up to ``batch_id``, unless fewer than ``every`` batches came after the last snapshot."""
+    upto = newest_snapshot(spark, snapshots)
+    if batch_id - (-1 if upto is None else upto) >= every:
+        latest_per_key(read_log(spark, path, snapshots, schema), keys).write.mode("overwrite").parquet(f"{snapshots}/upto={batch_id}")
