@@ -23,6 +23,7 @@ from roomsense.models.distributed import fit_network, predict
 from roomsense.models.recurrent import Network, fit_folds, mean_difference, with_output
 from roomsense.operators import evaluation as ev
 from roomsense.operators import labels, scaling, splits
+from roomsense.operators.information import neighbour_information
 from roomsense.plans import history
 from roomsense.plans.backfill import climate_backfill
 from roomsense.sources.history import MEASURES, parse_history
@@ -590,8 +591,21 @@ def score_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*KEY, "part", "is_anomaly", "score", "score_kind")
 
 
-def mutual_information_ranking(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
-    """Binned mutual information (nats) of each prepared feature with the anomaly label, ranked.
+def _ranked_features(information: DataFrame) -> DataFrame:
+    """Names of the features at ``feature`` (a position), the most telling one first."""
+    order = Window.orderBy(F.col("mutual_information").desc(), F.col("feature"))
+    return information.select(F.get(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature")).alias("feature"), "mutual_information",
+                              F.row_number().over(order).alias("rank"))
+
+
+def mutual_information_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared features by their mutual information (nats) with the anomaly label, from distances to three neighbours."""
+    table = training_table_build(spark, base_dir)
+    return _ranked_features(neighbour_information(table.select(F.col("is_anomaly").alias("label"), F.posexplode("features").alias("feature", "value"))))
+
+
+def approx_mutual_information_ranking(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
+    """As ``mutual_information_ranking``, from counts in bins: one aggregation, but blind to differences within a bin.
 
     Each feature is cut into ``bins`` equal-width bins over its range; the
     joint counts come from one aggregate over all features at once.
@@ -608,8 +622,4 @@ def mutual_information_ranking(spark: SparkSession, base_dir: str, bins: int = 2
     nl = joint.groupBy("pos", "is_anomaly").agg(F.sum("n_bl").alias("n_l"))
     j = joint.join(n, "pos").join(nb, ["pos", "bin"]).join(nl, ["pos", "is_anomaly"])
     term = F.col("n_bl") / F.col("n") * F.log(F.col("n_bl") * F.col("n") / (F.col("n_b") * F.col("n_l")))
-    mi = j.groupBy("pos").agg(F.sum(term).alias("mutual_information"))
-    names = F.array(*[F.lit(f) for f in FEATURES])
-    w = Window.orderBy(F.col("mutual_information").desc(), F.col("pos"))
-    return mi.select(F.get(names, F.col("pos")).alias("feature"), "mutual_information",
-                     F.row_number().over(w).alias("rank"))
+    return _ranked_features(j.groupBy(F.col("pos").alias("feature")).agg(F.sum(term).alias("mutual_information")))
