@@ -33,6 +33,8 @@ from roomsense.sources.sinks import stage
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Page bytes in one package, about; records are never split.
 PACKAGE_BYTES = 16 << 20
+#: Packages that one task reads, about.
+_PACKAGES_A_TASK = 4
 _READ_BYTES = 1 << 20
 _RECORD_ID = "urn:page:"
 
@@ -195,7 +197,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                                      refers_to and int(refers_to.strip("<>").removeprefix(_RECORD_ID))))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _RECORD_TYPES, strict=True)], _RECORD_NAMES)
 
-    return packages.select("path").repartition("path").mapInArrow(
+    # The listing is tiny, so Spark would read all packages in one task if the number of tasks were left to it.
+    tasks = packages.count() // _PACKAGES_A_TASK + 1
+    return packages.select("path").repartition(tasks).mapInArrow(
         records, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
