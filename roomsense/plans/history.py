@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.functions.time import local_wall_clock
 from roomsense.operators import cleaning, labels, scaling, series, splits
+from roomsense.operators.information import numeric_information
 from roomsense.sources.history import MEASURES, parse_history
+from roomsense.sources.sinks import stage
 from roomsense.sources.sites import with_site_offset
 from roomsense.sources.tables import read_table
 
@@ -218,3 +222,12 @@ def tail_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def inject_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     scaled = minmax_scale(spark, base_dir)
     return labels.inject_anomalies(scaled, ROW_KEY, "device_temperature").select(*ROW_KEY, *MEASURES, "is_anomaly")
+
+
+def humidity_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The other measures by how much they tell about device humidity: their mutual information with it, in nats."""
+    rows = stage(complete_rows(spark, base_dir).select(*MEASURES), "complete-rows")
+    found = reduce(DataFrame.unionByName, (numeric_information(rows, m, "device_humidity").withColumn("feature", F.lit(m))
+                                           for m in MEASURES if m != "device_humidity"))
+    order = Window.orderBy(F.desc("mutual_information"), "feature")
+    return found.select("feature", "mutual_information", F.row_number().over(order).alias("rank"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from roomsense.functions.time import local_wall_clock
 from roomsense.models.artifacts import SavedDetector
 from roomsense.operators.keys import join_null_safe
+from roomsense.sources.sinks import stage
 from roomsense.sources.sites import with_site_offset
 from roomsense.streaming import store
 
@@ -63,6 +64,24 @@ def score_readings(spark: SparkSession, enriched: DataFrame, model: SavedDetecto
                          F.when(~has_climate, F.lit("no_climate")).alias("reason"))
 
 
+#: What a drill's made-up reading reports in place of the measured values.
+DRILL_READING = {"temperature": 99.0, "humidity": 62.6}
+
+
+def alarm_drill(enriched: DataFrame, model: SavedDetector, sites: DataFrame, threshold: float = LIVE_THRESHOLD) -> DataFrame:
+    """Scores of each device's last reading as it is and with ``DRILL_READING``, and whether that would raise the alarm.
+
+    Nothing is stored: neither readings nor alerts know of the drill.
+    """
+    spark = enriched.sparkSession
+    order = F.struct("received_at", "seq")
+    last = stage(enriched.groupBy("site", "device").agg(F.max_by(F.struct(*enriched.columns), order).alias("last")).select("last.*"), "last-readings")
+    normal = score_readings(spark, last, model, sites, threshold)
+    spike = score_readings(spark, last.withColumns({name: F.lit(value) for name, value in DRILL_READING.items()}), model, sites, threshold)
+    return normal.select("seq", "site", "device", "received_at", F.col("score").alias("normal_score")).join(
+        spike.select("seq", F.col("score").alias("spike_score"), F.col("is_anomaly").alias("is_detected")), "seq")
+
+
 def running_count(rows: DataFrame, condition: Column, name: str) -> DataFrame:
     """Add how many rows of the device satisfy ``condition`` up to and including each row, in (received_at, seq) order.
 

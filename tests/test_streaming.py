@@ -8,14 +8,18 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from roomsense.models.artifacts import SavedDetector
+from roomsense.models.recurrent import Network
 from roomsense.operators.hourly import hourly_climate_mean, hourly_device_mean, hourly_with_climate
 from roomsense.sources.messages import quarantine, valid_readings
 from roomsense.sources.tables import SCHEMAS
 from roomsense.sources.weather_api import climate_samples
 from roomsense.streaming import capture, quarantine as stream_quarantine
-from roomsense.streaming.monitor import incidents
+from roomsense.streaming.monitor import alarm_drill, incidents
 
 T0 = datetime(2026, 3, 23, 0, 0, tzinfo=timezone.utc)
 
@@ -167,3 +171,18 @@ def test_incidents_match_a_sequential_pass(spark):
     found = [[r.first_seq, r.site, r.device, r.started_at.replace(tzinfo=timezone.utc), r.ended_at.replace(tzinfo=timezone.utc), r.n_readings, r.peak_score, r.is_open]
              for r in incidents(scores.repartition(4)).collect()]
     assert sorted(found) == sorted(expected) and {r[7] for r in expected} == {True, False}
+
+
+def test_drill_scores_the_last_reading_of_each_device(spark):
+    # With all weights 0 the network returns 0, so a score is the mean size of the five inputs.
+    net = Network([("last",), ("dense", 5, "linear")], 5).started(1)
+    net.weights[:] = 0
+    detector = SavedDetector(net, np.zeros(5), np.ones(5), "mae", 0.35)
+    rows = [(1, "s1", "a", T0, 20.0, 40.0, 25.0, 80.0), (3, "s1", "a", T0 + timedelta(hours=1), 21.0, 40.0, 25.0, 80.0),
+            (2, "s1", "a", T0 + timedelta(hours=1), 50.0, 40.0, 25.0, 80.0), (4, "s1", "b", T0, 20.0, 40.0, None, None)]
+    enriched = spark.createDataFrame(rows, "seq long, site string, device string, received_at timestamp, temperature double, humidity double, "
+                                           "climate_temperature double, climate_humidity double")
+    a, b = alarm_drill(enriched, detector, _sites(spark)).orderBy("seq").collect()
+    assert (a.seq, a.device, a.is_detected) == (3, "a", True) and tuple(b)[4:] == (None, None, None)
+    assert a.normal_score == pytest.approx((21 + 0.4 + 25 + 0.8 + 9) / 5)
+    assert a.spike_score == pytest.approx((99 + 0.626 + 25 + 0.8 + 9) / 5)
