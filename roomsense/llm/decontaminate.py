@@ -9,11 +9,11 @@ which empties most searches after one or two steps.
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsense.llm.tables import read_table
@@ -23,6 +23,10 @@ from roomsense.sources.sinks import stage
 #: Words of a benchmark item that must follow each other in a document.
 WINDOW_WORDS = 13
 SEGMENT_BYTES = 4 << 20
+#: Windows that are searched for at a time, about; so many travel to the index together.
+BLOCK_WINDOWS = 50_000
+#: Terms to index are told apart by this many bits of their hashes, so the set of them takes 2 MB at most.
+TERM_BITS = 24
 INDEX_SCHEMA = "doc_ids array<long>, first array<int>, terms array<long>, starts array<int>, positions array<int>"
 
 
@@ -33,11 +37,11 @@ class Segment:
         self.first, self.terms, self.starts, self.positions = first, terms, starts, positions
 
     @classmethod
-    def build(cls, words: np.ndarray, first: np.ndarray, vocabulary: np.ndarray | None) -> Segment:
+    def build(cls, words: np.ndarray, first: np.ndarray, wanted: np.ndarray | None) -> Segment:
         positions = np.arange(len(words), dtype=np.int32)
-        if vocabulary is not None:
-            slot = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
-            found = vocabulary[slot] == words if len(vocabulary) else np.zeros(len(words), bool)
+        if wanted is not None:
+            slot = words >> np.uint64(64 - TERM_BITS)
+            found = (wanted[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
             words, positions = words[found], positions[found]
         order = np.argsort(words, kind="stable")
         terms, starts = np.unique(words[order], return_index=True)
@@ -75,18 +79,18 @@ class Segment:
         return found
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+def build_index(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Positional index of ``docs`` (``doc_id``, ``text``), one row per segment.
 
-    ``vocabulary`` (sorted term hashes) limits the postings to terms that will
-    be searched for.  Null and empty texts have no words; repeated rows are
+    ``wanted`` (from ``term_set``) limits the postings to terms that will be
+    searched for, and a few others.  Null and empty texts have no words; repeated rows are
     indexed as often as they occur.
     """
 
     def segments(batches):
         for batch in bounded_batches(batches, "text", SEGMENT_BYTES):
             words, first = word_hashes(batch["text"], alphanumeric_words())
-            s = Segment.build(words, first, vocabulary)
+            s = Segment.build(words, first, wanted)
             yield pa.record_batch({
                 "doc_ids": pa.array([batch["doc_id"].to_numpy(zero_copy_only=False)], pa.list_(pa.int64())),
                 "first": pa.array([s.first.astype(np.int32)], pa.list_(pa.int32())),
@@ -128,57 +132,93 @@ def _matches(index: DataFrame, named: dict[str, list[str]], search) -> DataFrame
     return index.mapInArrow(matches, "doc_id long, phrase string, position long")
 
 
-def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> list[tuple[str, np.ndarray]]:
-    """The distinct windows of each benchmark item, as term hashes.
+def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The distinct windows of each benchmark item: ``item_id``, as text and empty for null, and ``terms``, their hashes.
 
     An item shorter than ``size`` words is one window, one without words none.
-    Benchmarks are small, published test sets, which is why the search terms
-    travel to the index and not the other way round.
     """
-    rows = items.select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow()
-    words, first = word_hashes(rows["text"], alphanumeric_words())
-    windows = {}
-    for item, a, b in zip(rows["item_id"].to_pylist(), first[:-1], first[1:], strict=True):
-        for i in range(a, max(a + 1, b - size + 1) if b > a else a):
-            window = words[i:min(i + size, b)]
-            windows[item, window.tobytes()] = (item, window)
-    return list(windows.values())
 
+    def windows(batches):
+        for batch in bounded_batches(batches, "text"):
+            words, first = word_hashes(batch["text"], alphanumeric_words())
+            words = words.view(np.int64)
+            for item, a, b in zip(batch["item_id"], first[:-1], first[1:], strict=True):
+                if b > a:
+                    cut = np.lib.stride_tricks.sliding_window_view(words[a:b], min(size, b - a))
+                    for part in np.array_split(cut, len(cut) // 10_000 + 1):
+                        yield pa.record_batch({"item_id": pa.array([item.as_py()] * len(part)), "terms": pa.array(list(part), pa.list_(pa.int64()))})
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """For each document, how many of its words lie in a benchmark window, and of which items.
+    named = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    return named.mapInArrow(windows, "item_id string, terms array<long>").distinct()
 
-    A document counts as contaminated when a twentieth of its words or more
-    are hit.  Documents without words have no hits.
-    """
-    windows = benchmark_windows(items, size)
-    vocabulary = np.unique(np.concatenate([w for _, w in windows])) if windows else np.empty(0, np.uint64)
-    index = stage(build_index(docs, vocabulary), "term-postings")
+
+def term_set(windows: DataFrame) -> np.ndarray:
+    """A bit for each possible start of a term's hash, set if a window has such a term."""
+    start = F.shiftrightunsigned("term", 64 - TERM_BITS)
+    words = (windows.select(F.explode("terms").alias("term")).select(start.alias("start")).distinct()
+             .groupBy(F.shiftright("start", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(start & 63 as int)))").alias("bits")).toArrow())
+    wanted = np.zeros(1 << TERM_BITS - 6, np.uint64)
+    wanted[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return wanted
+
+
+def _window_hits(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where the given windows occur: ``spans`` of hit words and ``items`` of each document of a segment that has any."""
     by_window: dict[bytes, tuple[np.ndarray, list[str]]] = {}
-    for item, window in windows:
-        by_window.setdefault(window.tobytes(), (window, []))[1].append(item or "")
+    rows = windows.toArrow()
+    for item, terms in zip(rows["item_id"].to_pylist(), rows["terms"], strict=True):
+        window = terms.values.to_numpy().view(np.uint64)
+        by_window.setdefault(window.tobytes(), (window, []))[1].append(item)
 
     def hits(batches):
-        for doc_ids, segment in _segments(batches):
-            marks = np.zeros(int(segment.first[-1]) + 1, np.int32)
-            items_of: dict[int, set[str]] = {}
-            for window, names in by_window.values():
-                found = segment.phrase(window)
-                if len(found):
-                    np.add.at(marks, found, 1)
-                    np.add.at(marks, found + len(window), -1)
-                    for doc in np.unique(segment.document(found)):
-                        items_of.setdefault(int(doc), set()).update(names)
-            hit = np.concatenate(([0], np.cumsum(np.cumsum(marks) > 0)))
-            n_words, n_hit = np.diff(segment.first).astype(np.int64), np.diff(hit[segment.first])
-            joined = [",".join(sorted(items_of.get(i, ()))) for i in range(len(doc_ids))]
-            yield pa.record_batch({
-                "doc_id": doc_ids, "n_words": n_words, "n_hit": n_hit,
-                "n_items": np.array([len(items_of.get(i, ())) for i in range(len(doc_ids))], np.int64),
-                "items_sha256": pa.array([hashlib.sha256(x.encode()).hexdigest() for x in joined]),
-                "contaminated": (n_hit > 0) & (20 * n_hit >= n_words)})
+        for batch in batches:
+            for segment_id, (_, segment) in zip(batch["segment"].to_pylist(), _segments([batch]), strict=True):
+                marks = np.zeros(int(segment.first[-1]) + 1, np.int32)
+                items_of: dict[int, set[str]] = {}
+                for window, names in by_window.values():
+                    found = segment.phrase(window)
+                    if len(found):
+                        np.add.at(marks, found, 1)
+                        np.add.at(marks, found + len(window), -1)
+                        for doc in np.unique(segment.document(found)):
+                            items_of.setdefault(int(doc), set()).update(names)
+                hit = np.cumsum(marks) > 0
+                for doc, names in items_of.items():
+                    a, b = segment.first[doc:doc + 2]
+                    edges = np.flatnonzero(np.diff(np.concatenate(([False], hit[a:b], [False]))))
+                    yield pa.record_batch({"segment": pa.array([segment_id]), "doc": pa.array([doc], pa.int32()), "items": pa.array([sorted(names)]),
+                                           "starts": pa.array([edges[::2]], pa.list_(pa.int64())), "ends": pa.array([edges[1::2]], pa.list_(pa.int64()))})
+
+    return index.mapInArrow(hits, "segment string, doc int, items array<string>, starts array<long>, ends array<long>")
+
+
+def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """For each document, how many of its words lie in a benchmark window, and of which items.
 
-    return index.mapInArrow(hits, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
+    A document counts as contaminated when a twentieth of its words or more
+    are hit.  Documents without words have no hits, items without words none
+    either, and an item without an id goes by an empty one.  Windows are
+    searched for in blocks, so a task never holds a whole large benchmark.
+    """
+    windows = stage(benchmark_windows(items, size), "benchmark-windows")
+    index = stage(build_index(docs, term_set(windows)).withColumn("segment", F.expr("uuid()")), "term-postings")
+    blocks = windows.count() // BLOCK_WINDOWS + 1
+    block = F.pmod(F.xxhash64("item_id", "terms"), F.lit(blocks))
+    hits = reduce(DataFrame.unionByName, (stage(_window_hits(index, windows.where(block == i)), "window-hits") for i in range(blocks)))
+
+    document = ["segment", "doc"]
+    earlier = Window.partitionBy(*document).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = hits.select(*document, F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))))
+    fresh = F.col("end") - F.greatest("start", F.max("end").over(earlier))
+    words = spans.withColumn("fresh", F.greatest(fresh, F.lit(0))).groupBy(*document).agg(F.sum("fresh").alias("n_hit"))
+    found = hits.groupBy(*document).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    bounds = F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("first").alias("start"), F.slice("first", 2, F.size("doc_ids")).alias("end"))
+    texts = (index.select("segment", F.posexplode(bounds).alias("doc", "of")).where("of.end is not null")
+             .select(*document, "of.doc_id", (F.col("of.end") - F.col("of.start")).cast("long").alias("n_words")))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    return texts.join(words.join(found, document), document, "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
+        F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"), ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roomsense.llm import decontaminate
 from roomsense.llm.decontaminate import build_index, contamination, phrase_matches, proximity_matches
 from roomsense.llm.licenses import TEMPLATES, license_matches, patience_alignment
 from roomsense.llm.line_runs import without_repeated_lines
@@ -58,13 +59,15 @@ def contaminated(texts, items):
     return out
 
 
-def test_contamination_matches_a_plain_search(spark, make_docs, prose):
+def test_contamination_matches_a_plain_search(spark, make_docs, prose, monkeypatch):
     items = [prose(1, 30), prose(2, 13), "Short item é", "", None, prose(1, 30)] + ["same " * 20] * 7
     texts = [None, "", "?!", items[0].upper(), prose(3, 800) + " " + items[1], "short, ITEM é!", "short item", "same " * 15, items[0][:60], prose(4, 50)]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = contamination(make_docs(texts), table).collect()
     assert {r.doc_id: tuple(r)[1:] for r in rows} == contaminated(texts, items)
     assert not any(r.contaminated for r in contamination(make_docs(texts), table.where("false")).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_WINDOWS", 20)
+    assert sorted(map(tuple, contamination(make_docs(texts), table).collect())) == sorted(map(tuple, rows))
 
 
 def test_phrases_and_near_terms(make_docs):
