@@ -79,6 +79,13 @@ class Segment:
         return found
 
 
+def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of a segment's texts, taken a megabyte at a time, as hashing needs many times a text's size."""
+    parts = [word_hashes(part["text"], alphanumeric_words()) for part in bounded_batches([batch], "text")]
+    before = np.cumsum([0] + [len(words) for words, _ in parts])
+    return np.concatenate([words for words, _ in parts]), np.concatenate([[0], *(first[1:] + n for (_, first), n in zip(parts, before, strict=False))])
+
+
 def build_index(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Positional index of ``docs`` (``doc_id``, ``text``), one row per segment.
 
@@ -89,7 +96,7 @@ def build_index(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
 
     def segments(batches):
         for batch in bounded_batches(batches, "text", SEGMENT_BYTES):
-            words, first = word_hashes(batch["text"], alphanumeric_words())
+            words, first = _hashed_words(batch)
             s = Segment.build(words, first, wanted)
             yield pa.record_batch({
                 "doc_ids": pa.array([batch["doc_id"].to_numpy(zero_copy_only=False)], pa.list_(pa.int64())),
