@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 
-from roomsense.plans.detectors import rbf_svm_scores
+from roomsense.plans.detectors import gathered, rbf_svm_scores
 
 
 def _rows(seed, normal, anomalous, dim=5):
@@ -39,3 +39,10 @@ def test_kernel_svm_separates_a_sphere_on_held_out_rows(spark):
     mean_anomalous = out.loc[out["is_anomaly"], "probability"].mean()
     mean_normal = out.loc[~out["is_anomaly"], "probability"].mean()
     assert mean_anomalous > mean_normal + 0.5
+
+
+def test_fits_pass_over_few_partitions(spark):
+    rows = _frame(spark, _rows(1, 180, 40)).repartition(50)
+    few = gathered(rows)
+    assert few.rdd.getNumPartitions() == 1
+    assert few.exceptAll(rows).count() == 0 and rows.exceptAll(few).count() == 0
