@@ -9,6 +9,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from roomsense.sources.messages import quarantine, valid_readings
 from roomsense.sources.tables import SCHEMAS
 from roomsense.sources.weather_api import climate_samples
 from roomsense.streaming import capture, quarantine as stream_quarantine
+from roomsense.streaming.enrichment import fold_site
 from roomsense.streaming.monitor import alarm_drill, incidents
 
 T0 = datetime(2026, 3, 23, 0, 0, tzinfo=timezone.utc)
@@ -186,3 +188,26 @@ def test_drill_scores_the_last_reading_of_each_device(spark):
     assert (a.seq, a.device, a.is_detected) == (3, "a", True) and tuple(b)[4:] == (None, None, None)
     assert a.normal_score == pytest.approx((21 + 0.4 + 25 + 0.8 + 9) / 5)
     assert a.spike_score == pytest.approx((99 + 0.626 + 25 + 0.8 + 9) / 5)
+
+
+def test_climate_refreshes_follow_the_waiting_rule():
+    """Made-up readings of one site against the rule applied reading by reading."""
+    rng = np.random.default_rng(4)
+    for cached in (None, T0):
+        n = 400
+        at = pd.Series(pd.Timestamp("2026-03-23") + pd.to_timedelta(np.sort(rng.integers(0, 20_000, n)), unit="s"))
+        rows = pd.DataFrame({"seq": range(n), "site": "s1", "device": "d", "received_at": at, "temperature": 20.0, "humidity": 40.0,
+                             "r_temperature": rng.normal(size=n), "r_humidity": rng.normal(size=n), "r_is_sample": rng.choice([True, False, None], n),
+                             "s_temperature": 1.0 if cached else np.nan, "s_humidity": 2.0 if cached else np.nan,
+                             "s_last_success": pd.Timestamp(cached).tz_localize(None) if cached else pd.NaT})
+        last, held, expected = rows["s_last_success"][0], rows["s_temperature"][0], []
+        for r in rows.itertuples():
+            fresh = r.r_is_sample is True and (pd.isna(last) or r.received_at - last > pd.Timedelta(minutes=10))
+            last, held = (r.received_at, r.r_temperature) if fresh else (last, held)
+            expected.append((held, fresh))
+        out = fold_site(rows.sample(frac=1, random_state=1))
+        got = out[out["kind"] == "row"]
+        assert got["refreshed"].tolist() == [fresh for _, fresh in expected]
+        np.testing.assert_array_equal(got["climate_temperature"].to_numpy(float), [value for value, _ in expected])
+        state = out[out["kind"] == "state"].iloc[0]
+        assert state["last_success"] == last and state["cached_temperature"] == held
