@@ -49,11 +49,34 @@ _BYTE_SIGNS = _byte_signs()
 class _Numbered(dict):
     """Numbers for new keys, in the order in which they are first looked up."""
 
-    def __missing__(self, key: bytes) -> int:
+    def __missing__(self, key: bytes | str) -> int:
         self[key] = number = len(self)
         return number
 
 
+class _KnownIds:
+    """Token ids of numbered strings, one after the other in one array."""
+
+    def __init__(self):
+        self.numbers = _Numbered()
+        self.starts, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def new(self) -> list[bytes | str]:
+        """Strings that have a number but no ids yet."""
+        return list(islice(reversed(self.numbers), len(self.numbers) - len(self.starts)))[::-1]
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Ids of the next strings, joined, and how many each one has."""
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+        self.lengths, self.ids = np.concatenate((self.lengths, lengths)), np.concatenate((self.ids, ids))
+
+    def joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the strings with these numbers, joined, and where each string's ids end (from 0, one entry more)."""
+        lengths = self.lengths[numbers]
+        ends = np.append(0, np.cumsum(lengths))
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends[:-1], lengths)], ends
+
+
 class WordTokenizer:
     """Token ids of texts, with words and parts of words seen before taken from memory.
 
@@ -62,57 +85,60 @@ class WordTokenizer:
     contractions.  The ids then equal those of the whole text.
     """
 
-    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    #: Parts of words, and the line ends between words.
+    _PARTS = regex.compile(r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+|\n")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self._forget_words()
-
-    def _forget_words(self) -> None:
-        self.words = _Numbered()
-        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self.words, self.parts = _KnownIds(), _KnownIds()
 
-    def _split(self, word: bytes) -> list[str]:
-        """Parts that are tokenised on their own; none for a word in which that might go wrong."""
-        text = word.lower().decode()
+    @staticmethod
+    def _lowered(text: str) -> str:
+        """Words in lower case; empty if parts of any might not be tokenised on their own."""
         if "<|" in text:  # could spell a special token
-            return []
-        if not text.isascii():
-            if len(text.lower()) != len(text) or "\u03a3" in text or not is_normalized("NFC", text):
-                return []
-            text = text.lower()
-        return self._PARTS.findall(text)
+            return ""
+        if not text.isascii() and (len(text.lower()) != len(text) or "\u03a3" in text or not is_normalized("NFC", text)):
+            return ""
+        return text.lower()
+
+    def _learn_parts(self) -> None:
+        ids, lengths = array("I"), []
+        for part in self.parts.new():
+            signs = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            found = [t.id for t in self.tokenizer.model.tokenize(signs)] if part != "\n" else []
+            ids.extend(found)
+            lengths.append(len(found))
+        self.parts.add(np.array(ids, np.uint32), np.array(lengths, np.int64))
 
     def _learn(self) -> None:
-        known = len(self.starts) - 1
-        words = list(islice(self.words, known, None))
-        split = [self._split(word) for word in words]
-        if len(self.parts) > _CACHED_PARTS:
-            self.parts.clear()
-        for part in {part for parts in split for part in parts} - self.parts.keys():
-            signs = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
-            self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
-        for i, parts in enumerate(split):
-            if not parts:
-                whole = words[i].decode()
-                self.parts[whole] = array("I", self.tokenizer.encode(whole, add_special_tokens=False).ids).tobytes()
-                split[i] = [whole]
-        found = [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) // 4 for x in found], dtype=np.int64)))
-        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), np.uint32)))
+        if len(self.parts.numbers) > _CACHED_PARTS:
+            self.parts = _KnownIds()
+        # all new words are split at once, each with a line end behind it
+        text = b"\n".join(self.words.new()).decode()
+        words = text.split("\n")
+        text = self._lowered(text) or "\n".join(map(self._lowered, words))
+        line_end = self.parts.numbers["\n"]
+        numbers = np.fromiter(map(self.parts.numbers.__getitem__, self._PARTS.findall(text + "\n")), np.int64)
+        self._learn_parts()
+        ids, ends = self.parts.joined(numbers)
+        behind = np.flatnonzero(numbers == line_end)
+        lengths = np.diff(ends[behind], prepend=0)
+        whole = np.flatnonzero(np.diff(behind, prepend=-1) == 1)  # words without parts
+        if len(whole):
+            found = [np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32) for i in whole]
+            ids = np.insert(ids, np.repeat(ends[behind[whole]], [len(x) for x in found]), np.concatenate(found))
+            lengths[whole] = [len(x) for x in found]
+        self.words.add(ids, lengths)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.words) > _CACHED_WORDS:
-            self._forget_words()
+        if len(self.words.numbers) > _CACHED_WORDS:
+            self.words = _KnownIds()
         words = [(text or "").encode().split() for text in texts]
-        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), np.int64)
-        if len(self.words) >= len(self.starts):
+        numbers = np.fromiter(map(self.words.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(self.words.numbers) > len(self.words.starts):
             self._learn()
-        starts, lengths = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
-        ends = np.append(0, np.cumsum(lengths))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
+        ids, ends = self.words.joined(numbers)
         return np.split(ids, ends[np.cumsum([len(w) for w in words])[:-1]])
 
 

@@ -13,7 +13,7 @@ from roomsense.llm import decontaminate
 from roomsense.llm.decontaminate import build_index, contamination, phrase_matches, proximity_matches
 from roomsense.llm.licenses import TEMPLATES, license_matches, patience_alignment
 from roomsense.llm.line_runs import without_repeated_lines
-from roomsense.llm.packing import document_pieces, pack
+from roomsense.llm.packing import WordTokenizer, document_pieces, pack
 from roomsense.llm.quality import accepted_documents, fit_quality, fit_trees, score_documents
 from roomsense.llm.sharding import lookup_table, place
 
@@ -44,6 +44,23 @@ def test_pieces_and_places_cover_every_token(make_docs, prose, tokenizer):
     assert pack(cut, 512).select("sequence_id").distinct().count() <= sum(map(len, ids.values())) // 512 + 2
 
 
+def test_new_words_are_split_in_one_pass(prose, tokenizer, monkeypatch):
+    class Counted:
+        pattern, calls = WordTokenizer._PARTS, 0
+
+        def findall(self, text):
+            self.calls += 1
+            return self.pattern.findall(text)
+
+    monkeypatch.setattr(WordTokenizer, "_PARTS", counted := Counted())
+    # made-up texts; some words must be tokenised whole, in between others and at both ends
+    texts = ["İx it's <|endoftext|>y Straße", prose(1), None, "ΑΣ \x1c ok'LL <|z"]
+    plain = Tokenizer.from_file(tokenizer)
+    found = WordTokenizer(tokenizer).encode(texts)
+    assert [x.tolist() for x in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert counted.calls == 1
+
+
 def contaminated(texts, items):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts + items]
     docs, items, out = words[:len(texts)], words[len(texts):], {}
