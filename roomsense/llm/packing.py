@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from functools import lru_cache
 from itertools import chain, islice
 from unicodedata import is_normalized
 
@@ -33,8 +32,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 #: Pieces packed together on average. Larger groups leave fewer sequences part-filled.
 GROUP_PIECES = 16_384
-#: Words, and parts of words, whose ids a worker remembers.
-_CACHED_WORDS, _CACHED_PARTS = 400_000, 600_000
+#: Words, and parts of words, whose ids a task remembers. Parts are mostly looked up soon after they were new.
+_CACHED_WORDS, _CACHED_PARTS = 250_000, 100_000
 
 
 def _byte_signs() -> dict[int, int]:
@@ -142,11 +141,6 @@ class WordTokenizer:
         return np.split(ids, ends[np.cumsum([len(w) for w in words])[:-1]])
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's tokens into pieces of at most ``size``.
 
@@ -157,9 +151,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS
     """
 
     def pieces(batches):
+        known = WordTokenizer(tokenizer)  # ends with the task: Python workers live on and would each keep one
         for batch in bounded_batches(batches, "text"):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _tokenizer(tokenizer).encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), known.encode(batch["text"].to_pylist()), strict=True):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 rows += [(doc_id, i // size, i, len(part := ids[i:i + size]), zlib.crc32(part.tobytes())) for i in range(0, len(ids), size)]
             yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],

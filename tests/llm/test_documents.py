@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import os
 import re
@@ -61,6 +62,16 @@ def test_new_words_are_split_in_one_pass(prose, tokenizer, monkeypatch):
     assert counted.calls == 1
 
 
+def test_workers_keep_no_tokenizer_after_a_task(spark, make_docs, tokenizer):
+    def kept(batches):
+        for batch in batches:
+            found = sum(type(x).__name__ == "WordTokenizer" for x in gc.get_objects())
+            yield pa.record_batch([pa.array([found] * len(batch))], ["n"])
+
+    document_pieces(make_docs(["made up words"] * 8), tokenizer).collect()
+    assert spark.range(0, 64, 1, 8).mapInArrow(kept, "n long").agg(F.max("n")).first()[0] == 0
+
+
 def contaminated(texts, items):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts + items]
     docs, items, out = words[:len(texts)], words[len(texts):], {}
