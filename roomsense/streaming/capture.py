@@ -60,7 +60,7 @@ def hourly_log(spark: SparkSession, root: str) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, root: str, sites: DataFrame) -> None:
     spark = batch.sparkSession
     p = _paths(root)
-    classified = classify_messages(store.spread(batch)).persist()
+    classified = classify_messages(store.spread(batch)).drop("topic", "payload").persist()  # read twice; the texts are not needed again
     rejected = classified.where(F.col("reason").isNotNull()).select("seq", "site", "device", "received_at", "reason")
     store.write_batch(one_per_seq(rejected), p["quarantine"], batch_id)
     valid = classified.where(F.col("reason").isNull())

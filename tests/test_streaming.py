@@ -19,7 +19,7 @@ from roomsense.operators.hourly import hourly_climate_mean, hourly_device_mean,
 from roomsense.sources.messages import quarantine, valid_readings
 from roomsense.sources.tables import SCHEMAS
 from roomsense.sources.weather_api import climate_samples
-from roomsense.streaming import capture, quarantine as stream_quarantine
+from roomsense.streaming import capture, quarantine as stream_quarantine, store
 from roomsense.streaming.enrichment import fold_site
 from roomsense.streaming.monitor import alarm_drill, incidents
 
@@ -85,6 +85,13 @@ def test_capture_stream_restart_and_replay(spark):
     assert _same(capture.stored_hourly(spark, root + "/out", climate), expected)
 
 
+def test_a_batch_is_dealt_evenly_whatever_its_split(spark):
+    # all rows in one of six partitions, as when a file is split smaller than its parts
+    batch = spark.range(0, 7200, 1, 6).where("id < 1200")
+    held = store.spread(batch).rdd.glom().map(len).collect()
+    assert sum(held) == 1200 and max(held) <= 100
+
+
 def test_late_climate_reaches_stored_hours(spark):
     msgs, sites, responses = _messages(spark), _sites(spark), _responses(spark)
     root = tempfile.mkdtemp(prefix="climate-")
