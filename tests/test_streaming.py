@@ -18,8 +18,8 @@ from roomsense.models.recurrent import Network
 from roomsense.operators.hourly import hourly_climate_mean, hourly_device_mean, hourly_with_climate
 from roomsense.sources.messages import quarantine, valid_readings
 from roomsense.sources.tables import SCHEMAS
-from roomsense.sources.weather_api import climate_samples
-from roomsense.streaming import capture, quarantine as stream_quarantine, store
+from roomsense.sources.weather_api import climate_samples, parse_weather_responses
+from roomsense.streaming import capture, enrichment, quarantine as stream_quarantine, store
 from roomsense.streaming.enrichment import fold_site
 from roomsense.streaming.monitor import alarm_drill, incidents
 
@@ -92,6 +92,25 @@ def test_a_batch_is_dealt_evenly_whatever_its_split(spark):
     assert sum(held) == 1200 and max(held) <= 100
 
 
+def test_every_batch_is_enriched_once(spark, monkeypatch):
+    root, folder, folds = tempfile.mkdtemp(), tempfile.mkdtemp(), spark.sparkContext.accumulator(0)
+    messages = _messages(spark).where("seq < 60")
+    for i in range(3):  # the second and third file repeat the last message of the one before
+        _land(messages.where(F.col("seq").between(20 * i - 1, 20 * i + 19)), folder, f"{i}.parquet")
+
+    def counted(rows):
+        folds.add(1)
+        return fold_site(rows)
+
+    monkeypatch.setattr(enrichment, "fold_site", counted)
+    enrichment.start_enrichment(_stream(spark, folder), parse_weather_responses(_responses(spark)), root, f"{root}/_checkpoint").awaitTermination()
+    rows = enrichment.stored_rows(spark, root).orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(60)) and folds.value == 3
+    # the cache lives on between batches: a refresh every 14 minutes, with the sample known by then
+    assert [r.refreshed for r in rows] == [i % 2 == 0 for i in range(60)]
+    assert [r.climate_temperature for r in rows] == [25 + min(14 * (i // 2) // 20, 24) % 3 for i in range(60)]
+
+
 def test_late_climate_reaches_stored_hours(spark):
     msgs, sites, responses = _messages(spark), _sites(spark), _responses(spark)
     root = tempfile.mkdtemp(prefix="climate-")
